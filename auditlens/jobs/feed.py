@@ -62,7 +62,7 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str, p: JobParams =
     rollup.build(base)
     messages = store.add_feed_batch(feed(spark, data_dir), "full")
     rollup.update(base, messages)
-    return rollup.read().select(F.col("part").alias("date"), "dataset", "count")
+    return rollup.read().select("date", "dataset", "count")
 
 
 def report_json_export(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:

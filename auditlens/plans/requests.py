@@ -110,7 +110,10 @@ def _cumulative(cells: DataFrame) -> DataFrame:
 
 
 def _clamped(c: str) -> Column:
-    return F.least(F.greatest(F.col(c), F.col("first_day")), F.col("end_day"))
+    """The date moved into the text's range; null stays null (``least``/``greatest`` skip nulls)."""
+    return F.when(
+        F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.col("first_day")), F.col("end_day"))
+    )
 
 
 def _window_counts(pairs: DataFrame, cumulative: DataFrame) -> DataFrame:
@@ -128,7 +131,13 @@ def _window_counts(pairs: DataFrame, cumulative: DataFrame) -> DataFrame:
     return (
         p.join(lo, ["text", "_s"])
         .join(hi, ["text", "_e"])
-        .select("request_id", "text", (F.col("_hi") - F.col("_lo")).alias("n"))
+        .select(
+            "request_id",
+            "text",
+            # A window whose end precedes its start (possible when the start
+            # defaults to the month start) holds no events.
+            F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0)).alias("n"),
+        )
     )
 
 

@@ -59,3 +59,12 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
+
+
+def writer_tasks(spark: SparkSession) -> int:
+    """Number of tasks for partitioned writes: the session's shuffle partition count.
+
+    Given explicitly so adaptive execution does not coalesce a small input
+    into one task that would then write every partition folder in turn.
+    """
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditlens.session import session_conf
+from auditlens.session import session_conf, writer_tasks
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -99,7 +99,7 @@ def load_audit_exports(
     spread = F.pmod(F.xxhash64("id"), F.lit(files_per_date))
     with session_conf(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
-            clean.repartitionByRange("event_date", spread)
+            clean.repartitionByRange(writer_tasks(spark), "event_date", spread)
             .write.mode(mode)
             .partitionBy("event_date")
             .parquet(target)
