@@ -17,6 +17,8 @@ events.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,8 @@ def validate_requests(
     )
 
 
-ALL_TEXTS = "*"
+# Day standing for "no end": its cumulative count is the total.
+OPEN_END = date(9999, 12, 31)
 
 
 def _text_day_cells(events: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -141,6 +144,38 @@ def _window_counts(pairs: DataFrame, cumulative: DataFrame) -> DataFrame:
     )
 
 
+def _all_cumulative(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """``day, before``: events dated (locally) before each day, over all group texts.
+
+    Covers every day from the earliest event or request date to the day after
+    the latest, plus :data:`OPEN_END`, so each request's bounds are looked up
+    by an equi-join on the day.  The running sum is a window over this
+    calendar, which has one row per day of the span (a size set by the time
+    span, not by the number of events or requests).
+    """
+    days = (
+        cells.select("day")
+        .unionByName(requests.select(F.col("start_date").alias("day")))
+        .unionByName(requests.select(F.col("end_date").alias("day")))
+        .where(F.col("day").isNotNull())
+    )
+    calendar = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
+        F.explode(
+            F.concat(
+                F.sequence("lo", F.date_add("hi", 1)),
+                F.array(F.lit(OPEN_END)),
+            )
+        ).alias("day")
+    )
+    per_day = cells.groupBy("day").agg(F.sum("n").alias("n"))
+    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        calendar.join(per_day, "day", "left")
+        .withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+        .select("day", "before")
+    )
+
+
 def _excluded() -> Column:
     """Whether a (request, text) pair is removed by the request's exclusions."""
     by_pattern = F.col("without_group").isNotNull() & F.coalesce(
@@ -184,13 +219,19 @@ def request_totals(
 
     # Requests without one: all events in the window, minus the texts an exclusion finds.
     open_ = valid.where(F.col("current_group").isNull())
-    all_cells = cells.groupBy("day").agg(F.sum("n").alias("n")).withColumn(
-        "text", F.lit(ALL_TEXTS)
+    cumulative_all = _all_cumulative(cells, open_)
+    lo = cumulative_all.select(F.col("day").alias("start_date"), F.col("before").alias("_lo"))
+    hi = cumulative_all.select(F.col("day").alias("_e"), F.col("before").alias("_hi"))
+    all_counts = (
+        open_.select(
+            "request_id",
+            "start_date",
+            F.coalesce("end_date", F.lit(OPEN_END)).alias("_e"),
+        )
+        .join(lo, "start_date")
+        .join(hi, "_e")
+        .select("request_id", F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0)).alias("all_n"))
     )
-    all_counts = _window_counts(
-        open_.select("request_id", F.lit(ALL_TEXTS).alias("text"), "start_date", "end_date"),
-        _cumulative(all_cells),
-    ).select("request_id", F.col("n").alias("all_n"))
     by_pattern = pattern_pairs(
         open_.select(F.col("without_group").alias("pattern")), texts.select("text")
     )
