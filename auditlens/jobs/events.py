@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from auditlens.jobs.params import EXAMPLE, JobParams, audit
 from auditlens.operators import counts as C
 from auditlens.operators import filters as FL
-from auditlens.sources.audit import distinct_events
+from auditlens.session import new_work_dir
+from auditlens.sources.audit import append_audit, distinct_events, read_event_table
 
 
 def time_range(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
@@ -62,3 +63,15 @@ def combined_filter(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE)
 def groups_text(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Each event's group list as searchable text."""
     return C.groups_text(audit(spark, data_dir))
+
+
+def audit_scan(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """The audit log as stored, with its declared schema (copies included)."""
+    return audit(spark, data_dir)
+
+
+def audit_append(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """Append the log's events to a fresh event table and read the table back."""
+    target = new_work_dir(spark, "appended")
+    append_audit(distinct_events(audit(spark, data_dir)), target)
+    return read_event_table(spark, target)

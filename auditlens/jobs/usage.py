@@ -126,3 +126,8 @@ def usage_report(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) ->
         settings=p.settings,
     )
 
+
+
+def top_accounts(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """The ten busiest accounts per dataset in the window."""
+    return C.top_accounts(audit(spark, data_dir), p.window(), 10)

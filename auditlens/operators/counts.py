@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import groups as G
@@ -286,6 +286,22 @@ def approx_group_users(df: DataFrame, rsd: float = 0.01, exact_below: int = 200)
     return _estimate_with_exact_tail(pairs, "name", exact_below, rsd)
 
 
+def top_accounts(df: DataFrame, window: TZ.Window | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` accounts with most searches per dataset: ``dataset, rank, username, count``.
+
+    Ties are broken by username.  Counts are reduced to one row per
+    (dataset, account) before ranking, so each ranking window holds accounts,
+    not events.
+    """
+    per = count_events(_windowed(df, window), "dataset", "username")
+    w = Window.partitionBy("dataset").orderBy(F.desc("count"), F.asc("username"))
+    return (
+        per.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("dataset", "rank", "username", "count")
+    )
+
+
 def groups_text(df: DataFrame) -> DataFrame:
     """Each event's group list rendered as the text pattern filters search."""
     events = distinct_events(df.select("id", "groups"))

@@ -27,7 +27,7 @@ from auditlens.functions.money import cost_saving
 from auditlens.operators import counts as C
 from auditlens.operators import history as H
 from auditlens.operators import hourly as HR
-from auditlens.operators.filters import exclude_any_condition, in_window
+from auditlens.operators.filters import combined_filter, exclude_any_condition
 from auditlens.operators.grouptree import group_tree
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
 from auditlens.sources.audit import distinct_events
@@ -247,6 +247,4 @@ def filtered_count(
     without_group: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """``count``: searches in the window under the include and exclude filters (0 if none)."""
-    from auditlens.operators.filters import combined_filter
-
     return C.total_events(combined_filter(events, window, group, without_group))

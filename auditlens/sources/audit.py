@@ -107,6 +107,27 @@ def load_audit_exports(
     return read_event_table(spark, target)
 
 
+def append_audit(df: DataFrame, target: str, files_per_date: int = 8) -> None:
+    """Append audit events to an event table partitioned by UTC date.
+
+    The log is append-only: rows are added, never updated.  Ids come from the
+    producer; appending the same events twice stores two copies, which every
+    count in this package reads as one event.
+    """
+    spark = df.sparkSession
+    rows = without_null_groups(check_audit_schema(df)).withColumn(
+        "event_date", F.to_date("date_time")
+    )
+    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_date))
+    with session_conf(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        (
+            rows.repartitionByRange(writer_tasks(spark), "event_date", spread)
+            .write.mode("append")
+            .partitionBy("event_date")
+            .parquet(target)
+        )
+
+
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`load_audit_exports`."""
     schema = T.StructType(AUDIT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
