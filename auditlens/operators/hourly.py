@@ -15,6 +15,7 @@ from auditlens.functions import timezones as TZ
 from auditlens.operators.counts import count_events
 from auditlens.operators.filters import group_match, in_window, web_traffic
 from auditlens.operators.patterns import pattern_pairs
+from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
 from auditlens.sources.audit import distinct_events
 
@@ -111,18 +112,21 @@ def group_hourly_profiles(
     """``name, trace, hour, count``: the hourly profile under each group name's text filter.
 
     Names are the distinct group elements of events in the window.  Events are
-    first counted per (group text, weekend, hour); names are matched to the
-    distinct texts with :func:`pattern_pairs`, so the work grows with texts and
-    names, never with names x events.
+    first counted per (group text, weekend, hour), checkpointed once, and
+    names are matched to the distinct texts with :func:`pattern_pairs`, so the
+    log is scanned once and the work grows with texts and names, never with
+    names x events.
     """
     events = distinct_events(in_window(df, window).select("id", "date_time", "groups"))
+    checkpoint_root(df.sparkSession)
     cells = (
         with_local_hour(events, settings)
         .withColumn("text", G.group_text("groups"))
         .groupBy("text", "weekend", "hour")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.first("groups").alias("groups"))
+        .checkpoint(eager=True)
     )
-    names = events.select(F.explode("groups").alias("pattern")).distinct()
+    names = cells.select(F.explode("groups").alias("pattern")).distinct()
     pairs = pattern_pairs(names, cells.select("text"))
     counts = (
         pairs.join(cells, "text")

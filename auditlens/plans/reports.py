@@ -29,6 +29,7 @@ from auditlens.operators import history as H
 from auditlens.operators import hourly as HR
 from auditlens.operators.filters import combined_filter, exclude_any_condition
 from auditlens.operators.grouptree import group_tree
+from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.catalog import report_datasets
@@ -130,7 +131,10 @@ def usage_report_parts(
     spark = events.sparkSession
     window = TZ.report_window(start, end, settings.local_tz, as_of)
     start_text = start or TZ.local_date_of(window.start, settings.local_tz).isoformat()
-    cube = C.usage_hour_cube(events, window)
+    # Every part reads the cube, each with its own filters; checkpointing it
+    # once means the log is scanned and deduplicated once per report.
+    checkpoint_root(spark)
+    cube = C.usage_hour_cube(events, window).checkpoint(eager=True)
 
     filtered = _cube_filter(cube, group, without_group)
     daily = (

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from auditlens.functions import groups as G
 from auditlens.functions import timezones as TZ
 from auditlens.operators.patterns import pattern_pairs
+from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.requests import USAGE_ROUTES
@@ -198,7 +199,10 @@ def request_totals(
     (if set) and holds none of ``without_groups`` exactly.
     """
     valid = validate_requests(requests, settings).where("is_valid")
-    cells = _text_day_cells(events, settings)
+    # The cells feed every branch below; checkpointing them means the log is
+    # scanned and deduplicated once.
+    checkpoint_root(events.sparkSession)
+    cells = _text_day_cells(events, settings).checkpoint(eager=True)
     cumulative = _cumulative(cells)
     texts = cells.groupBy("text").agg(F.first("groups").alias("groups"))
 
