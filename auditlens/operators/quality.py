@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlens.functions import timezones as TZ
 from auditlens.sources.audit import AUDIT_COLUMNS
-from auditlens.sources.catalog import report_datasets
+from auditlens.sources.catalog import report_datasets, small_dimension
 
 ISSUES = (
     "repeated_rows",
@@ -53,7 +53,7 @@ def audit_quality_report(df: DataFrame, catalog: DataFrame, as_of: datetime | st
         F.first("date_time").alias("date_time"),
         F.first("username").alias("username"),
     )
-    known = report_datasets(catalog).select("dataset", F.lit(True).alias("_known"))
+    known = small_dimension(report_datasets(catalog).select("dataset", F.lit(True).alias("_known")))
     flagged = per_id.join(known, "dataset", "left")
     g = F.col("groups")
     non_null = F.filter(g, lambda e: e.isNotNull())
