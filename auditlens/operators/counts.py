@@ -286,17 +286,26 @@ def approx_group_users(df: DataFrame, rsd: float = 0.01, exact_below: int = 200)
     return _estimate_with_exact_tail(pairs, "name", exact_below, rsd)
 
 
-def top_accounts(df: DataFrame, window: TZ.Window | None = None, k: int = 10) -> DataFrame:
+def top_accounts(
+    df: DataFrame, window: TZ.Window | None = None, k: int = 10, buckets: int = 64
+) -> DataFrame:
     """The ``k`` accounts with most searches per dataset: ``dataset, rank, username, count``.
 
-    Ties are broken by username.  Counts are reduced to one row per
-    (dataset, account) before ranking, so each ranking window holds accounts,
-    not events.
+    Ties are broken by username.  Two phases keep any ranking window small:
+    accounts are first ranked inside ``buckets`` hash buckets per dataset and
+    only each bucket's top ``k`` survive; the global top ``k`` is then picked
+    from at most ``k x buckets`` rows per dataset.  It is exact, because an
+    account in the global top ``k`` is in the top ``k`` of its own bucket.
     """
-    per = count_events(_windowed(df, window), "dataset", "username")
-    w = Window.partitionBy("dataset").orderBy(F.desc("count"), F.asc("username"))
+    per = count_events(_windowed(df, window), "dataset", "username").withColumn(
+        "_bucket", F.pmod(F.xxhash64("username"), F.lit(buckets))
+    )
+    order = [F.desc("count"), F.asc("username")]
+    local = per.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("dataset", "_bucket").orderBy(*order))
+    ).where(F.col("_r") <= k)
     return (
-        per.withColumn("rank", F.row_number().over(w))
+        local.withColumn("rank", F.row_number().over(Window.partitionBy("dataset").orderBy(*order)))
         .where(F.col("rank") <= k)
         .select("dataset", "rank", "username", "count")
     )

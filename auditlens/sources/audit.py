@@ -7,7 +7,7 @@ count in this package counts an id once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,22 +63,18 @@ def without_null_groups(df: DataFrame) -> DataFrame:
 def distinct_events(df: DataFrame) -> DataFrame:
     """One row per event id, with null group elements removed.
 
-    Copies of an id are identical in every column, so any copy may be kept.
-    Apply row filters before this step: they commute with it, and filtering
-    first lets Parquet skip data and keeps the shuffle on ``id`` small.
+    Rows that share an id are copies, identical in every column, so removing
+    repeated rows leaves one row per id.  That is a hash aggregation with a
+    map-side step: copies are combined inside each task before the shuffle,
+    so even an id whose copies made up a large share of the log would reach
+    the reducer as a handful of rows, and no sort is needed.
 
-    The copy is picked with ``row_number`` over ``id``: one shuffle on id and
-    one sort on the reduce side.  Copies are rare, so a map-side
-    deduplication (what ``dropDuplicates`` plans, as a sort-based partial
-    aggregate for string and list columns) would sort every row once more to
-    remove almost nothing.
+    Apply row filters before this step: they commute with it, and filtering
+    first lets Parquet skip data and keeps the shuffle small.
     """
     if "groups" in df.columns:
         df = without_null_groups(df)
-    w = Window.partitionBy("id").orderBy("date_time") if "date_time" in df.columns else (
-        Window.partitionBy("id").orderBy("id")
-    )
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    return df.distinct()
 
 
 def load_audit_exports(

@@ -182,3 +182,23 @@ def test_pattern_pairs_equal_brute_force(spark):
         ).collect()
     }
     assert got == _brute(set(patterns), set(texts))
+
+
+def test_two_phase_top_accounts_equals_brute_force(spark):
+    rnd = random.Random(3)
+    rows, i = [], 0
+    for user in range(40):
+        for _ in range(rnd.choice([1, 2, 2, 3, 5, 8])):
+            i += 1
+            rows.append((i, utc(2024, 3, 1 + i % 20), [], rnd.choice(["birth", "death"]), "web-ui", f"u{user:02d}"))
+    rows.append(rows[0])  # a copy counts once
+    df = events(spark, rows)
+    got = sorted(tuple(r) for r in C.top_accounts(df, None, k=4, buckets=3).collect())
+    counts = {}
+    for r in {r[0]: r for r in rows}.values():
+        counts[(r[3], r[5])] = counts.get((r[3], r[5]), 0) + 1
+    expected = []
+    for ds in ("birth", "death"):
+        ranked = sorted(((-n, u) for (d, u), n in counts.items() if d == ds))[:4]
+        expected += [(ds, rank, u, -n) for rank, (n, u) in enumerate(ranked, start=1)]
+    assert got == sorted(expected)
