@@ -43,7 +43,7 @@ def feed_lateness(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) ->
 def _store_with_feed(spark: SparkSession, data_dir: str) -> EventStore:
     store = EventStore(spark, new_work_dir(spark, "event-store"))
     store.write_base(audit(spark, data_dir))
-    store.add_feed_batch(feed(spark, data_dir), "full")
+    store.add_feed_batch(feed(spark, data_dir), 0)
     return store
 
 
@@ -60,8 +60,8 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str, p: JobParams =
     base = store.base()
     rollup = Rollup(spark, f"{root}/rollup", daily_key)
     rollup.build(base)
-    messages = store.add_feed_batch(feed(spark, data_dir), "full")
-    rollup.update(base, messages)
+    messages = store.add_feed_batch(feed(spark, data_dir), 0)
+    rollup.update(base, messages, 0)
     return rollup.read().select("date", "dataset", "count")
 
 
