@@ -206,11 +206,15 @@ def request_totals(
     cumulative = _cumulative(cells)
     texts = cells.groupBy("text").agg(F.first("groups").alias("groups"))
 
+    # One pattern join serves both roles: the distinct include and exclusion
+    # patterns of all requests against the distinct group texts.
+    patterns = valid.select(F.col("current_group").alias("pattern")).unionByName(
+        valid.where(F.col("current_group").isNull()).select(F.col("without_group").alias("pattern"))
+    )
+    found = pattern_pairs(patterns, texts.select("text")).checkpoint(eager=True)
+
     # Requests with an include pattern: the texts it finds, minus exclusions.
     including = valid.where(F.col("current_group").isNotNull())
-    found = pattern_pairs(
-        including.select(F.col("current_group").alias("pattern")), texts.select("text")
-    )
     inc_pairs = (
         including.join(found, including["current_group"] == found["pattern"])
         .join(texts, "text")
@@ -236,12 +240,9 @@ def request_totals(
         .join(hi, "_e")
         .select("request_id", F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0)).alias("all_n"))
     )
-    by_pattern = pattern_pairs(
-        open_.select(F.col("without_group").alias("pattern")), texts.select("text")
+    pattern_hits = open_.join(found, open_["without_group"] == found["pattern"]).select(
+        "request_id", "text"
     )
-    pattern_hits = open_.join(
-        by_pattern, open_["without_group"] == by_pattern["pattern"]
-    ).select("request_id", "text")
     elements = texts.select("text", F.explode(F.array_distinct("groups")).alias("_name"))
     listed = open_.select(
         "request_id", F.explode(F.array_distinct("without_groups")).alias("_name")
