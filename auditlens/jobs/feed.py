@@ -61,7 +61,7 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str, p: JobParams =
     rollup = Rollup(spark, f"{root}/rollup", daily_key)
     rollup.build(base)
     messages = store.add_feed_batch(feed(spark, data_dir), 0)
-    rollup.update(base, messages, 0)
+    rollup.update(store, messages, 0)
     return rollup.read().select("date", "dataset", "count")
 
 
