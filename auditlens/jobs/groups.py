@@ -11,7 +11,6 @@ from auditlens.operators import grouptree as GT
 from auditlens.operators.filters import in_window
 from auditlens.operators.patterns import pattern_pairs
 from auditlens.functions import groups as G
-from auditlens.sources.audit import distinct_events
 
 
 def _window_groups(spark: SparkSession, data_dir: str, p: JobParams) -> DataFrame:
@@ -71,9 +70,11 @@ def group_filtered_totals(spark: SparkSession, data_dir: str, p: JobParams = EXA
         .where(F.col("pattern").isNotNull())
         .distinct()
     )
-    in_win = distinct_events(in_window(events, p.window()).select("id", "date_time", "groups"))
-    per_text = in_win.groupBy(G.group_text("groups").alias("text")).agg(
-        F.count(F.lit(1)).alias("n")
+    listed = in_window(events, p.window()).select(
+        "id", F.filter("groups", lambda g: g.isNotNull()).alias("groups")
+    )
+    per_text = C.count_events(listed, "groups", name="n").select(
+        G.group_text("groups").alias("text"), "n"
     )
     found = pattern_pairs(names, per_text.select("text")).join(per_text, "text")
     sums = found.groupBy("pattern").agg(F.sum("n").alias("searches"))

@@ -17,7 +17,6 @@ from auditlens.operators.filters import group_match, in_window, web_traffic
 from auditlens.operators.patterns import pattern_pairs
 from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
-from auditlens.sources.audit import distinct_events
 
 TRACES = (("weekday", 0, 1), ("weekend", 1, 2))
 
@@ -117,13 +116,16 @@ def group_hourly_profiles(
     log is scanned once and the work grows with texts and names, never with
     names x events.
     """
-    events = distinct_events(in_window(df, window).select("id", "date_time", "groups"))
+    listed = with_local_hour(
+        in_window(df, window).select(
+            "id", "date_time", F.filter("groups", lambda g: g.isNotNull()).alias("groups")
+        ),
+        settings,
+    )
     checkpoint_root(df.sparkSession)
     cells = (
-        with_local_hour(events, settings)
+        count_events(listed, "groups", "weekend", "hour", name="n")
         .withColumn("text", G.group_text("groups"))
-        .groupBy("text", "weekend", "hour")
-        .agg(F.count(F.lit(1)).alias("n"), F.first("groups").alias("groups"))
         .checkpoint(eager=True)
     )
     names = cells.select(F.explode("groups").alias("pattern")).distinct()

@@ -42,7 +42,6 @@ def pattern_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     p = (
         patterns.select("pattern")
         .where(F.col("pattern").isNotNull())
-        .distinct()
         .withColumn("_pl", F.lower("pattern"))
         .withColumn("_anchor", _anchor(F.col("_pl")))
         .withColumn("_q", F.least(F.length("_anchor"), F.lit(GRAM)))
@@ -71,14 +70,12 @@ def pattern_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
             "_pos",
         )
         .select("text", "_q", F.expr("substring(_tl, _pos, _q)").alias("_gram"))
-        .distinct()
     )
     anchored = (
         p.where(F.col("_q") > 0)
         .select("pattern", "_q", "_gram")
         .join(grams, ["_q", "_gram"])
         .select("pattern", "text")
-        .distinct()
     )
 
     lengths = t.select("text", F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("_under"))
@@ -89,5 +86,7 @@ def pattern_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
         .select("pattern", "text")
     )
 
-    candidates = anchored.unionByName(bare)
+    # Repeated patterns, and anchors occurring several times in one text, give
+    # repeated candidates; one distinct over the pairs removes them all.
+    candidates = anchored.unionByName(bare).distinct()
     return candidates.where(G.text_matches(F.col("text"), F.col("pattern")))

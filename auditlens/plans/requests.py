@@ -27,7 +27,7 @@ from auditlens.functions import timezones as TZ
 from auditlens.operators.patterns import pattern_pairs
 from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
-from auditlens.sources.audit import distinct_events
+from auditlens.operators.counts import count_events
 from auditlens.sources.requests import USAGE_ROUTES
 
 
@@ -78,16 +78,18 @@ OPEN_END = date(9999, 12, 31)
 
 
 def _text_day_cells(events: DataFrame, settings: ReportSettings) -> DataFrame:
-    """``text, groups, day, n``: distinct events per group text and local date."""
+    """``text, groups, day, n``: distinct events per group list and local date.
+
+    Events are counted per group list first and the list is rendered as text
+    once per distinct list afterwards (rendering is one-to-one, so the text
+    identifies the list).
+    """
+    day = F.to_date(TZ.local_time("date_time", settings.local_tz)).alias("day")
+    listed = events.select("id", F.filter("groups", lambda g: g.isNotNull()).alias("groups"), day)
     return (
-        distinct_events(events.select("id", "date_time", "groups"))
-        .select(
-            G.group_text("groups").alias("text"),
-            "groups",
-            F.to_date(TZ.local_time("date_time", settings.local_tz)).alias("day"),
-        )
-        .groupBy("text", "day")
-        .agg(F.count(F.lit(1)).alias("n"), F.first("groups").alias("groups"))
+        count_events(listed, "groups", "day", name="n")
+        .withColumn("text", G.group_text("groups"))
+        .select("text", "groups", "day", "n")
     )
 
 
