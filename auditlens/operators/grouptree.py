@@ -90,14 +90,21 @@ def group_pivot(usage_by_group: DataFrame, settings: ReportSettings = DEFAULT_SE
     )
 
 
-def group_tree(usage_by_group: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+def group_tree(
+    usage_by_group: DataFrame,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    materialize: bool = True,
+) -> DataFrame:
     """Ordered group table: position, id, name, dataset counts, total, parent id, has_children.
 
     The input (one row per group and dataset) feeds five parts of the table,
-    so it is checkpointed once rather than recomputed from the log per part.
+    so by default it is checkpointed once rather than recomputed from the log
+    per part; pass ``materialize=False`` when it is already cheap to read
+    (derived from a checkpointed intermediate).
     """
-    checkpoint_root(usage_by_group.sparkSession)
-    usage_by_group = usage_by_group.checkpoint(eager=True)
+    if materialize:
+        checkpoint_root(usage_by_group.sparkSession)
+        usage_by_group = usage_by_group.checkpoint(eager=True)
     names = group_names(usage_by_group)
     parents = group_parents(names, settings)
     flags = group_has_children(parents)

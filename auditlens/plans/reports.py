@@ -174,7 +174,7 @@ def usage_report_parts(
             TZ.epoch_millis(F.col("date")).alias("date")
         ),
         "datasets": daily_series(daily, catalog),
-        "groups": group_tree(by_group, settings),
+        "groups": group_tree(by_group, settings, materialize=False),
         "totals": totals,
         "total": total,
         "hourly": HR.hourly_profile(hourly, weekdays, weekend_days),
