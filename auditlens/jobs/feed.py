@@ -48,7 +48,10 @@ def _store_with_feed(spark: SparkSession, data_dir: str) -> EventStore:
 
 
 def feed_merge_upsert(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
-    """The event table after upserting the feed: base ids keep their values, others take their latest message."""
+    """The event table after upserting the feed.
+
+    Base ids keep their values; other ids take their latest message.
+    """
     return _store_with_feed(spark, data_dir).events()
 
 
@@ -74,11 +77,14 @@ def report_json_export(spark: SparkSession, data_dir: str, p: JobParams = EXAMPL
     )
     written = None
     for name, path in paths.items():
-        part = spark.read.text(path).select(F.lit(name).alias("report"), F.col("value").alias("document"))
+        part = spark.read.text(path).select(
+            F.lit(name).alias("report"), F.col("value").alias("document")
+        )
         written = part if written is None else written.unionByName(part)
     return written
 
 
 def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged event table computed directly (no store): for checks and small runs."""
-    return FD.merge_events(distinct_events(audit(spark, data_dir)), FD.parse_feed(feed(spark, data_dir)))
+    base = distinct_events(audit(spark, data_dir))
+    return FD.merge_events(base, FD.parse_feed(feed(spark, data_dir)))

@@ -137,12 +137,13 @@ def group_hourly_profiles(
     )
     types = [(t, w, {0: weekdays, 1: weekend_days}[w]) for t, w, _ in TRACES]
     types = [x for x in types if x[2] > 0]
-    grid = names.select(
-        "pattern",
-        F.explode(
-            F.array(*[F.struct(F.lit(t).alias("trace"), F.lit(w).alias("weekend"), F.lit(d).alias("days")) for t, w, d in types])
-        ).alias("t"),
-    ).select("pattern", "t.*")
+    trace_rows = [
+        F.struct(F.lit(t).alias("trace"), F.lit(w).alias("weekend"), F.lit(d).alias("days"))
+        for t, w, d in types
+    ]
+    grid = names.select("pattern", F.explode(F.array(*trace_rows)).alias("t")).select(
+        "pattern", "t.*"
+    )
     grid = _with_hours(grid)
     typed = grid.join(counts, ["pattern", "weekend", "hour"], "left").select(
         F.col("pattern").alias("name"),
