@@ -69,3 +69,22 @@ def test_month_to_date_window_without_start(spark, sf001):
     assert w.start.isoformat() == "2024-05-31T23:00:00+00:00" and w.end is None
     assert os.path.isdir(sf001)
     assert events.where(w.condition()).count() >= 0
+
+
+def test_json_export_writes_three_reports(spark, sf001):
+    import tempfile
+
+    target = tempfile.mkdtemp(prefix="auditlens-export-")
+    paths = R.export_reports(
+        audit(spark, sf001), catalog(spark, sf001), target, "2024-03-01", "2024-05-01",
+        "2024-12-20T12:00:00Z",
+    )
+    assert set(paths) == {"usage", "dashboard", "history"}
+    dash = spark.read.json(paths["dashboard"]).first()
+    assert dash.customer_cost_saving == int(dash.all_time * 0.55 * 1.81 + 0.5)
+    hist = spark.read.json(paths["history"]).orderBy("month").collect()
+    assert [r["count"] for r in hist] == sorted(r["count"] for r in hist)
+    usage = spark.read.json(paths["usage"])
+    assert {r.part for r in usage.select("part").distinct().collect()} == {
+        "dates", "datasets", "groups", "totals", "total", "hourly"
+    }
