@@ -27,12 +27,23 @@ def time_range(
         TZ.as_instant(lo) if lo is not None else None,
         TZ.as_instant(hi) if hi is not None else None,
     )
-    return df.where(w.condition("date_time"))
+    return in_window(df, w)
 
 
 def in_window(df: DataFrame, window: TZ.Window) -> DataFrame:
-    """Keep events inside a resolved window."""
-    return df.where(window.condition("date_time"))
+    """Keep events inside a resolved window.
+
+    On a loaded event table (which has the UTC ``event_date`` partition
+    column) the implied date bounds are added too, so whole date folders
+    outside the window are never listed or read.
+    """
+    cond = window.condition("date_time")
+    if "event_date" in df.columns:
+        if window.start is not None:
+            cond = cond & (F.col("event_date") >= F.lit(window.start.date()))
+        if window.end is not None:
+            cond = cond & (F.col("event_date") <= F.lit(window.end.date()))
+    return df.where(cond)
 
 
 def local_date_window(

@@ -72,10 +72,20 @@ def test_time_filter_reaches_the_scan(spark, sf001):
     windowed = C.daily_usage(table, EJ.EXAMPLE.window())
     plan = windowed._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date_time), GreaterThanOrEqual(date_time" in plan
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date#" in plan
+    raw = read_audit(spark, os.path.join(sf001, "audit_log.parquet"))
+    for w in (EJ.EXAMPLE.window(), summer_window()):
+        assert sorted(C.daily_usage(table, w).collect()) == sorted(C.daily_usage(raw, w).collect())
     selected = FL.group_match(table, "revenue").select("id")
     assert "ReadSchema: struct<id:bigint,groups:array<string>>" in _plan(selected)
 
 
+def summer_window():
+    from auditlens.functions.timezones import local_date_window
+
+    return local_date_window("2024-06-01", "2024-07-01", "Europe/London")
+
+
 @pytest.mark.parametrize(
     "job",
     [UJ.daily_usage, UJ.dashboard, GJ.group_tree, GJ.group_filtered_totals, QJ.request_totals, UJ.usage_report],
