@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from auditlens.functions import timezones as TZ
 from auditlens.operators.counts import count_events
+from auditlens.operators.filters import in_window
 from auditlens.sources.audit import distinct_events
 
 
 def _before_current_month(df: DataFrame, as_of: datetime | str) -> DataFrame:
-    return df.where(F.col("date_time") < F.lit(TZ.utc_month_start(TZ.as_instant(as_of))))
+    return in_window(df, TZ.Window(None, TZ.utc_month_start(TZ.as_instant(as_of))))
 
 
 def _next_month(ts: str = "date_time"):
