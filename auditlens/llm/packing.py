@@ -66,12 +66,11 @@ def _numbers(values: pd.Series) -> np.ndarray:
 
 def _source_marks(items: pd.DataFrame, capacity: int) -> np.ndarray:
     """Numbers of the sources; one too frequent for one place a bin has several."""
+    codes = pd.factorize(items["source"])[0]
     bins = max(1.0, items["length"].sum() / capacity)
-    count = items.groupby("source")["length"].transform("size").fillna(0)
-    allowed = np.ceil(1.5 * count / bins).clip(lower=1)
-    part = items.groupby("source").cumcount() % allowed
-    both = items["source"].astype("string") + "/" + part.astype("int").astype("string")
-    return _numbers(both)
+    allowed = np.ceil(1.5 * np.bincount(codes + 1)[codes + 1] / bins).astype(int)
+    part = pd.Series(codes).groupby(codes).cumcount().to_numpy() % np.maximum(allowed, 1)
+    return _numbers(pd.Series(codes * len(items) + part).where(codes >= 0))
 
 
 def _pack_shard(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
