@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from auditlens.llm.bpe import encode_documents
 from auditlens.llm.classifier import score_quality
 from auditlens.llm.fertility import judge_quality
+from auditlens.llm.html import extract_text
 from auditlens.llm.language import identify_languages
 from auditlens.llm.packing import pack
 from auditlens.llm.simhash import near_duplicate_groups
+from auditlens.llm.urls import Rule, filter_urls
+from auditlens.llm.vectors import near_duplicate_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +92,26 @@ def pack_documents(docs: DataFrame, capacity: int = 8192) -> DataFrame:
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in the training sequences."""
     return pack_documents(table(spark, data_dir, "documents"))
+
+
+URL_RULES = [
+    Rule("net", "/", allow=False),
+    Rule("example.net", "/en/", allow=True),
+    Rule("example.com", "/de/", allow=False),
+    Rule("org", "/fr/", allow=True),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL, under URL_RULES and the character models."""
+    return filter_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(table(spark, data_dir, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and verdict of every embedding, at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
