@@ -3,16 +3,22 @@
     python -m auditlens daily_usage /data/audit
     python -m auditlens group_tree /data/audit --out /data/reports/group_tree --format json
 
-Without ``--out`` the result is shown; with it, written as Parquet or JSON.
+    python -m auditlens usage_report /data/audit --start 2024-03-01 --end 2024-04-01 --group revenue
+
+Without ``--out`` the result is shown; with it, written as Parquet or JSON.  The
+clock is the present time unless ``--as-of`` sets it.
 """
 
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from auditlens.jobs import events, feed, groups, history, hourly, quality, streams, usage
+from auditlens.jobs.params import EXAMPLE
 
 JOB_MODULES = (events, usage, groups, hourly, history, quality, feed, streams)
 
@@ -32,10 +38,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
     parser.add_argument("--rows", type=int, default=50, help="rows to show without --out")
+    parser.add_argument("--start", default=EXAMPLE.start, help="first local date of the window")
+    parser.add_argument("--end", default=EXAMPLE.end, help="local date that ends the window (exclusive)")
+    parser.add_argument("--as-of", help="instant taken as now, e.g. 2024-12-20T12:00:00Z")
+    parser.add_argument("--group", help="usage report: text to find in the group list")
+    parser.add_argument("--without-group", help="usage report: text whose matches are left out")
+    parser.add_argument("--without-groups", nargs="+", help="usage report: exact group names to leave out")
     args = parser.parse_args(argv)
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    params = replace(
+        EXAMPLE,
+        start=args.start,
+        end=args.end,
+        as_of=args.as_of or now,
+        report_group=args.group,
+        report_without=args.without_group or tuple(args.without_groups or ()) or None,
+    )
 
     spark = SparkSession.builder.appName(f"auditlens {args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.data_dir)
+    result = find_job(args.job)(spark, args.data_dir, params)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "json":

@@ -34,6 +34,9 @@ class JobParams:
     combined_group: str = "pensions"
     combined_without_group: str = "appeals"
     filtered_without_groups: tuple[str, ...] = ("/Monitoring/Uptime",)
+    # Filters of the usage report: text to find, and text or exact names to leave out.
+    report_group: str | None = None
+    report_without: str | tuple[str, ...] | None = None
     settings: ReportSettings = field(default_factory=lambda: DEFAULT_SETTINGS)
 
     def window(self) -> TZ.Window:

@@ -123,7 +123,7 @@ def usage_report(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) ->
     """The full usage report for the window, as one JSON document per report element."""
     return R.usage_report(
         audit(spark, data_dir), catalog(spark, data_dir), p.start, p.end, p.as_of,
-        settings=p.settings,
+        p.report_group, p.report_without, p.settings,
     )
 
 

@@ -30,7 +30,7 @@ def _next_month(ts: str = "date_time"):
 
 def month_assignment(df: DataFrame, as_of: datetime | str) -> DataFrame:
     """``id, month``: each event before the current month, labelled with the next month start."""
-    events = distinct_events(_before_current_month(df, as_of).select("id", "date_time", "groups"))
+    events = distinct_events(_before_current_month(df, as_of).select("id", "date_time"))
     return events.select("id", _next_month().alias("month"))
 
 

@@ -42,10 +42,11 @@ def pattern_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     p = (
         patterns.select("pattern")
         .where(F.col("pattern").isNotNull())
+        .distinct()
         .withColumn("_pl", F.lower("pattern"))
         .withColumn("_anchor", _anchor(F.col("_pl")))
         .withColumn("_q", F.least(F.length("_anchor"), F.lit(GRAM)))
-        .withColumn("_gram", F.substring("_anchor", 1, GRAM))
+        .withColumn("_gram", F.right("_anchor", F.lit(GRAM)))
         .withColumn(
             "_under", F.length("_pl") - F.length(F.regexp_replace("_pl", "_", ""))
         )

@@ -64,7 +64,7 @@ def dashboard(
 ) -> DataFrame:
     """``all_time, today_searches, customer_cost_saving`` in one pass over the log."""
     midnight = F.lit(TZ.day_start(TZ.as_instant(as_of), settings.local_tz))
-    counts = distinct_events(events.select("id", "date_time", "groups")).agg(
+    counts = distinct_events(events.select("id", "date_time")).agg(
         F.count(F.lit(1)).alias("all_time"),
         F.count_if(F.col("date_time") >= midnight).alias("today_searches"),
     )
@@ -123,7 +123,7 @@ def usage_report_parts(
 ) -> dict[str, DataFrame]:
     """The usage report as named DataFrames, all derived from one hour cube.
 
-    Parts: ``dates`` (the date axis), ``datasets`` (daily series), ``groups``
+    Parts: ``parameters`` (window and filters as given), ``dates`` (the date axis), ``datasets`` (daily series), ``groups``
     (group table), ``totals`` (dataset totals), ``total`` (filtered count)
     and ``hourly`` (hourly profile).  ``count_end_day=False`` stops the hourly
     day counts at the day before the exclusive end date.
@@ -169,7 +169,15 @@ def usage_report_parts(
     weekdays, weekend_days = TZ.day_type_counts(
         start_text, end, settings.local_tz, as_of, count_end_day=count_end_day
     )
+    exact = [without_group] if isinstance(without_group, str) else list(without_group or [])
+    parameters = spark.range(1).select(
+        F.lit(start_text).alias("from"),
+        F.lit(end).cast("string").alias("to"),
+        F.lit(group).cast("string").alias("current_group"),
+        F.array(*map(F.lit, exact)).cast("array<string>").alias("without_groups"),
+    )
     return {
+        "parameters": parameters,
         "dates": date_axis(spark, start_text, end, as_of, settings).select(
             TZ.epoch_millis(F.col("date")).alias("date")
         ),

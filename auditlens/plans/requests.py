@@ -6,13 +6,10 @@ Each logged request names a window of local dates and optional group filters.
 search count each one would have shown.
 
 Answering one request means summing events in its window whose group text
-passes its filters.  Done per request that is a join of requests with events
-on a time range.  Instead the events are reduced to cumulative counts per
-(group text, local date), so a window's count is the difference of two
-lookups, and requests are paired only with the group texts their patterns
-actually find (:func:`auditlens.operators.patterns.pattern_pairs`).  The work
-grows with requests x matching texts plus texts x days, never with requests x
-events.
+passes its filters.  Requests repeat few filter combinations, so each distinct
+combination is answered once, as cumulative counts per local date, and a
+request's count is the difference of two lookups.  The work grows with
+combinations x days plus requests, never with requests x events.
 """
 
 from __future__ import annotations
@@ -73,10 +70,6 @@ def validate_requests(
     )
 
 
-# Day standing for "no end": its cumulative count is the total.
-OPEN_END = date(9999, 12, 31)
-
-
 def _text_day_cells(events: DataFrame, settings: ReportSettings) -> DataFrame:
     """``text, groups, day, n``: distinct events per group list and local date.
 
@@ -93,92 +86,6 @@ def _text_day_cells(events: DataFrame, settings: ReportSettings) -> DataFrame:
     )
 
 
-def _cumulative(cells: DataFrame) -> DataFrame:
-    """Cumulative counts per text: ``text, day, before, first_day, end_day``.
-
-    ``before`` is the number of events with that text dated (locally) before
-    ``day``, for every day from the text's first day to the day after its
-    last.  The running sum is a window partitioned by text, each partition
-    holding one row per day of that text's span.
-    """
-    ranges = cells.groupBy("text").agg(
-        F.min("day").alias("first_day"), F.date_add(F.max("day"), 1).alias("end_day")
-    )
-    dense = ranges.select(
-        "text", "first_day", "end_day", F.explode(F.sequence("first_day", "end_day")).alias("day")
-    )
-    w = Window.partitionBy("text").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        dense.join(cells.select("text", "day", "n"), ["text", "day"], "left")
-        .withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-        .drop("n")
-    )
-
-
-def _clamped(c: str) -> Column:
-    """The date moved into the text's range; null stays null (``least``/``greatest`` skip nulls)."""
-    return F.when(
-        F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.col("first_day")), F.col("end_day"))
-    )
-
-
-def _window_counts(pairs: DataFrame, cumulative: DataFrame) -> DataFrame:
-    """Events of each (request, text) pair inside the request's local-date window."""
-    ranges = cumulative.select("text", "first_day", "end_day").distinct()
-    look = cumulative.select("text", "day", "before")
-    p = pairs.join(ranges, "text").select(
-        "request_id",
-        "text",
-        _clamped("start_date").alias("_s"),
-        F.coalesce(_clamped("end_date"), F.col("end_day")).alias("_e"),
-    )
-    lo = look.select("text", F.col("day").alias("_s"), F.col("before").alias("_lo"))
-    hi = look.select("text", F.col("day").alias("_e"), F.col("before").alias("_hi"))
-    return (
-        p.join(lo, ["text", "_s"])
-        .join(hi, ["text", "_e"])
-        .select(
-            "request_id",
-            "text",
-            # A window whose end precedes its start (possible when the start
-            # defaults to the month start) holds no events.
-            F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0)).alias("n"),
-        )
-    )
-
-
-def _all_cumulative(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """``day, before``: events dated (locally) before each day, over all group texts.
-
-    Covers every day from the earliest event or request date to the day after
-    the latest, plus :data:`OPEN_END`, so each request's bounds are looked up
-    by an equi-join on the day.  The running sum is a window over this
-    calendar, which has one row per day of the span (a size set by the time
-    span, not by the number of events or requests).
-    """
-    days = (
-        cells.select("day")
-        .unionByName(requests.select(F.col("start_date").alias("day")))
-        .unionByName(requests.select(F.col("end_date").alias("day")))
-        .where(F.col("day").isNotNull())
-    )
-    calendar = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(
-            F.concat(
-                F.sequence("lo", F.date_add("hi", 1)),
-                F.array(F.lit(OPEN_END)),
-            )
-        ).alias("day")
-    )
-    per_day = cells.groupBy("day").agg(F.sum("n").alias("n"))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        calendar.join(per_day, "day", "left")
-        .withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-        .select("day", "before")
-    )
-
-
 def _excluded() -> Column:
     """Whether a (request, text) pair is removed by the request's exclusions."""
     by_pattern = F.col("without_group").isNotNull() & F.coalesce(
@@ -201,68 +108,83 @@ def request_totals(
     (if set) and holds none of ``without_groups`` exactly.
     """
     valid = validate_requests(requests, settings).where("is_valid")
+    filters = ["current_group", "without_group", "without_groups"]
+    valid = valid.withColumn("filter", F.to_json(F.struct(*filters)))
     # The cells feed every branch below; checkpointing them means the log is
     # scanned and deduplicated once.
     checkpoint_root(events.sparkSession)
     cells = _text_day_cells(events, settings).checkpoint(eager=True)
-    cumulative = _cumulative(cells)
-    texts = cells.groupBy("text").agg(F.first("groups").alias("groups"))
+    first, last = cells.agg(F.min("day"), F.date_add(F.max("day"), 1)).first()
+    if first is None:
+        return valid.select("request_id", F.lit(0).cast("long").alias("searches"))
+    combinations = valid.select("filter", *filters).dropDuplicates(["filter"])
+    counts = _cumulative(_signed_days(combinations, cells), combinations, cells, first, last)
+
+    # Dates outside the log's span count what its first or last day does.
+    within = lambda c: F.least(F.greatest(c, F.lit(first)), F.lit(last))
+    asked = valid.select(
+        "request_id",
+        "filter",
+        within(F.col("start_date")).alias("_s"),
+        within(F.coalesce("end_date", F.lit(last))).alias("_e"),
+    )
+    lo = counts.select("filter", F.col("day").alias("_s"), F.col("before").alias("_lo"))
+    hi = counts.select("filter", F.col("day").alias("_e"), F.col("before").alias("_hi"))
+    # A window whose end precedes its start (possible when the start defaults
+    # to the month start) holds no events.
+    searches = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0)).cast("long")
+    return asked.join(lo, ["filter", "_s"]).join(hi, ["filter", "_e"]).select("request_id", searches.alias("searches"))
+
 
-    # One pattern join serves both roles: the distinct include and exclusion
-    # patterns of all requests against the distinct group texts.
-    patterns = valid.select(F.col("current_group").alias("pattern")).unionByName(
-        valid.where(F.col("current_group").isNull()).select(F.col("without_group").alias("pattern"))
+def _signed_days(combinations: DataFrame, cells: DataFrame) -> DataFrame:
+    """``filter, day, n``: events of the group texts a filter's patterns find.
+
+    With an include pattern these are the events to count; without one they are
+    the excluded ones, taken from all events, and so negative.
+    """
+    texts = cells.groupBy("text").agg(F.first("groups").alias("groups"))
+    including = combinations.where(F.col("current_group").isNotNull())
+    other = combinations.where(F.col("current_group").isNull())
+    patterns = including.select(F.col("current_group").alias("pattern")).unionByName(
+        other.select(F.col("without_group").alias("pattern"))
     )
     found = pattern_pairs(patterns, texts.select("text")).checkpoint(eager=True)
-
-    # Requests with an include pattern: the texts it finds, minus exclusions.
-    including = valid.where(F.col("current_group").isNotNull())
-    inc_pairs = (
+    included = (
         including.join(found, including["current_group"] == found["pattern"])
         .join(texts, "text")
         .where(~_excluded())
-        .select("request_id", "text", "start_date", "end_date")
-    )
-    inc_counts = _window_counts(inc_pairs, cumulative).groupBy("request_id").agg(
-        F.sum("n").alias("searches")
-    )
-
-    # Requests without one: all events in the window, minus the texts an exclusion finds.
-    open_ = valid.where(F.col("current_group").isNull())
-    cumulative_all = _all_cumulative(cells, open_)
-    lo = cumulative_all.select(F.col("day").alias("start_date"), F.col("before").alias("_lo"))
-    hi = cumulative_all.select(F.col("day").alias("_e"), F.col("before").alias("_hi"))
-    all_counts = (
-        open_.select(
-            "request_id",
-            "start_date",
-            F.coalesce("end_date", F.lit(OPEN_END)).alias("_e"),
-        )
-        .join(lo, "start_date")
-        .join(hi, "_e")
-        .select("request_id", F.greatest(F.col("_hi") - F.col("_lo"), F.lit(0)).alias("all_n"))
-    )
-    pattern_hits = open_.join(found, open_["without_group"] == found["pattern"]).select(
-        "request_id", "text"
+        .select("filter", "text", F.lit(1).alias("sign"))
     )
+    by_pattern = other.join(found, other["without_group"] == found["pattern"]).select("filter", "text")
     elements = texts.select("text", F.explode(F.array_distinct("groups")).alias("_name"))
-    listed = open_.select(
-        "request_id", F.explode(F.array_distinct("without_groups")).alias("_name")
-    )
-    list_hits = listed.join(elements, "_name").select("request_id", "text")
-    excl_pairs = (
-        pattern_hits.unionByName(list_hits)
-        .distinct()
-        .join(open_.select("request_id", "start_date", "end_date"), "request_id")
-    )
-    excl_counts = _window_counts(excl_pairs, cumulative).groupBy("request_id").agg(
-        F.sum("n").alias("excl_n")
-    )
-    open_counts = all_counts.join(excl_counts, "request_id", "left").select(
-        "request_id", (F.col("all_n") - F.coalesce("excl_n", F.lit(0))).alias("searches")
+    listed = other.select("filter", F.explode(F.array_distinct("without_groups")).alias("_name"))
+    by_name = listed.join(elements, "_name").select("filter", "text")
+    excluded = by_pattern.unionByName(by_name).distinct().withColumn("sign", F.lit(-1))
+    return (
+        included.unionByName(excluded)
+        .join(cells.select("text", "day", "n"), "text")
+        .groupBy("filter", "day")
+        .agg(F.sum(F.col("sign") * F.col("n")).alias("n"))
     )
 
-    answered = inc_counts.unionByName(open_counts)
-    return valid.select("request_id").join(answered, "request_id", "left").select(
-        "request_id", F.coalesce("searches", F.lit(0)).cast("long").alias("searches")
+
+def _cumulative(
+    signed: DataFrame, combinations: DataFrame, cells: DataFrame, first: date, last: date
+) -> DataFrame:
+    """``filter, day, before``: events a filter counts before each day of the log's span.
+
+    The running sum is a window per filter, with one row per day.
+    """
+    per_day = cells.groupBy("day").agg(F.sum("n").alias("every"))
+    calendar = combinations.select(
+        "filter",
+        F.col("current_group").isNull().alias("_all"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"),
+    )
+    n = F.when(F.col("_all"), F.coalesce("every", F.lit(0))).otherwise(0) + F.coalesce("n", F.lit(0))
+    w = Window.partitionBy("filter").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        calendar.join(per_day, "day", "left")
+        .join(signed, ["filter", "day"], "left")
+        .select("filter", "day", F.coalesce(F.sum(n).over(w), F.lit(0)).alias("before"))
     )

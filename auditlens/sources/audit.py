@@ -82,15 +82,14 @@ def load_audit_exports(
     paths: list[str] | str,
     target: str,
     mode: str = "overwrite",
-    files_per_date: int = 8,
 ) -> DataFrame:
     """Load export files into a clean event table partitioned by UTC date.
 
     Enforces the schema, keeps one row per id, removes null group elements and
     writes Parquet partitioned by ``event_date`` with microsecond timestamps
-    (so time filters can use row-group statistics).  Rows of one date are
-    spread over up to ``files_per_date`` writer tasks by a hash of the id, so a
-    date holding a large share of the log does not land in a single task.  The result depends only on
+    (so time filters can use row-group statistics).  Rows are dealt to writer
+    tasks by ranges of (date, id), so the more rows a date has, the more tasks
+    write it.  The result depends only on
     the set of rows read, so loading the same files again, or in another order,
     writes the same table.  Returns the written table.
     """
@@ -101,10 +100,9 @@ def load_audit_exports(
         part = read_audit(spark, p)
         raw = part if raw is None else raw.unionByName(part)
     clean = distinct_events(raw).withColumn("event_date", F.to_date("date_time"))
-    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_date))
     with session_conf(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
-            clean.repartitionByRange(writer_tasks(spark), "event_date", spread)
+            clean.repartitionByRange(writer_tasks(spark), "event_date", "id")
             .write.mode(mode)
             .partitionBy("event_date")
             .parquet(target)
@@ -112,7 +110,7 @@ def load_audit_exports(
     return read_event_table(spark, target)
 
 
-def append_audit(df: DataFrame, target: str, files_per_date: int = 8) -> None:
+def append_audit(df: DataFrame, target: str) -> None:
     """Append audit events to an event table partitioned by UTC date.
 
     The log is append-only: rows are added, never updated.  Ids come from the
@@ -123,10 +121,9 @@ def append_audit(df: DataFrame, target: str, files_per_date: int = 8) -> None:
     rows = without_null_groups(check_audit_schema(df)).withColumn(
         "event_date", F.to_date("date_time")
     )
-    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_date))
     with session_conf(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
         (
-            rows.repartitionByRange(writer_tasks(spark), "event_date", spread)
+            rows.repartitionByRange(writer_tasks(spark), "event_date", "id")
             .write.mode("append")
             .partitionBy("event_date")
             .parquet(target)

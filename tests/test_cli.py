@@ -1,10 +1,14 @@
 """The command-line runner writes a job's result."""
 
+import json
 import tempfile
+from dataclasses import replace
 
 import pytest
 
 from auditlens.__main__ import find_job, main
+from auditlens.jobs.params import EXAMPLE
+from auditlens.jobs.usage import usage_report
 
 
 def test_runner_writes_json(spark, sf001):
@@ -17,3 +21,13 @@ def test_runner_writes_json(spark, sf001):
 def test_unknown_job_is_an_error():
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_runner_filters_a_usage_report(spark, sf001):
+    out = tempfile.mkdtemp(prefix="auditlens-cli-") + "/usage"
+    window = ["--start", "2024-03-01", "--end", "2024-04-01", "--group", "revenue", "--as-of", "2024-12-20T12:00:00Z"]
+    main(["usage_report", sf001, "--out", out, "--format", "json", *window])
+    rows = {r.part: json.loads(r.body) for r in spark.read.json(out).where("part in ('parameters', 'total')").collect()}
+    assert rows["parameters"] == {"from": "2024-03-01", "to": "2024-04-01", "current_group": "revenue", "without_groups": []}
+    everything = usage_report(spark, sf001, replace(EXAMPLE, end="2024-04-01")).where("part = 'total'").first()
+    assert 0 < rows["total"]["count"] < json.loads(everything.body)["count"]

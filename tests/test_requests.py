@@ -69,3 +69,24 @@ def test_replay_counts(spark):
     ]
     got = {r.request_id: r.searches for r in RQ.request_totals(log, _requests(spark, rows)).collect()}
     assert got == {1: 4, 2: 2, 3: 1, 4: 3, 5: 3, 6: 1, 7: 0, 8: 4, 9: 4, 10: 0}
+
+
+def _request(id_, start, end, group=None, without=None, names=None):
+    return (id_, utc(2024, 3, 15), "/", start, end, group, without, names)
+
+
+def test_each_request_is_answered_once_whatever_its_dates(spark):
+    log = events(spark, [(1, utc(2024, 3, 1, 10), ["/Team A"]), (2, utc(2024, 3, 2, 10), ["/Team B"]), (3, utc(2024, 3, 3, 10), [])])
+    requests = [
+        _request(1, "0001-01-01", "9999-12-31"),
+        _request(2, "2024-03-01", None),
+        _request(3, "2024-03-02", "9999-12-31"),
+        _request(4, "0001-01-01", "2024-03-02", group="team"),
+        _request(5, "2024-03-01", "9999-12-31", without="team a"),
+        _request(6, "2024-03-01", "2024-03-04", names=["/Team B"]),
+        *[_request(n, "2024-03-01", "2024-03-04", group="team") for n in range(10, 40)],
+    ]
+    found = RQ.request_totals(log, _requests(spark, requests)).collect()
+    expected = {1: 3, 2: 3, 3: 2, 4: 1, 5: 2, 6: 2} | dict.fromkeys(range(10, 40), 2)
+    assert len(found) == len(requests)
+    assert {r.request_id: r.searches for r in found} == expected

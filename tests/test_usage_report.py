@@ -58,7 +58,7 @@ def test_filters_reach_parts_unevenly(spark, sf01):
 def test_report_rows_are_json(spark, sf001):
     rep = R.usage_report(audit(spark, sf001), catalog(spark, sf001), "2024-03-01", "2024-05-01", "2024-12-20T12:00:00Z")
     parts = {r.part for r in rep.select("part").distinct().collect()}
-    assert parts == {"dates", "datasets", "groups", "totals", "total", "hourly"}
+    assert parts == {"parameters", "dates", "datasets", "groups", "totals", "total", "hourly"}
     for r in rep.collect():
         json.loads(r.body)
 
@@ -86,5 +86,5 @@ def test_json_export_writes_three_reports(spark, sf001):
     assert [r["count"] for r in hist] == sorted(r["count"] for r in hist)
     usage = spark.read.json(paths["usage"])
     assert {r.part for r in usage.select("part").distinct().collect()} == {
-        "dates", "datasets", "groups", "totals", "total", "hourly"
+        "parameters", "dates", "datasets", "groups", "totals", "total", "hourly"
     }
