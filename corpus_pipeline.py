@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlens.llm import jobs
 from auditlens.llm.classifier import fit_quality, score_column
@@ -22,8 +23,7 @@ from auditlens.session import new_work_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the text counts or the tokeniser fertility bands."""
-    verdict = quality_column(docs, jobs.read_pieces(), "text").alias("_verdict")
-    return docs.select("*", verdict).where("_verdict.kept").drop("_verdict")
+    return docs.where(quality_column(docs, jobs.read_pieces(), "text")["kept"])
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +31,20 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = fit_quality(docs, jobs.training_labels(spark, sf_dir))
     if model is None:
         return docs
-    return docs.select("*", score_column(docs, model, "text").alias("_score")).where("_score >= 0.5").drop("_score")
+    return docs.where(score_column(docs, model, "text") >= 0.5)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every near-duplicate group: that with the smallest id.
+
+    Rows are told apart by id and text, so an id that occurs with several texts is
+    judged once for each.  Rows without an id come last.
+    """
+    key = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), F.xxhash64("text")).alias("key")
+    rows = docs.select(key, F.struct("*").alias("doc"))
+    groups = near_duplicate_groups(rows, "key", "doc.text", shingle=3, distance=3)
+    first = groups.where("key = component_id").select("key").distinct()
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
