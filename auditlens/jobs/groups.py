@@ -11,6 +11,7 @@ from auditlens.operators import grouptree as GT
 from auditlens.operators.filters import in_window
 from auditlens.operators.patterns import pattern_pairs
 from auditlens.functions import groups as G
+from auditlens.session import checkpoint_root
 
 
 def _window_groups(spark: SparkSession, data_dir: str, p: JobParams) -> DataFrame:
@@ -63,18 +64,26 @@ def group_catalog(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) ->
 
 
 def group_filtered_totals(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
-    """For every group name in the log, the window's searches its text filter finds."""
+    """For every group name in the log, the window's searches its text filter finds.
+
+    The names and the counts per group text are checkpointed, so the log is read
+    once for each.
+    """
+    checkpoint_root(spark)
     events = audit(spark, data_dir)
     names = (
         events.select(F.explode("groups").alias("pattern"))
         .where(F.col("pattern").isNotNull())
         .distinct()
+        .checkpoint()
     )
     listed = in_window(events, p.window()).select(
         "id", F.filter("groups", lambda g: g.isNotNull()).alias("groups")
     )
-    per_text = C.count_events(listed, "groups", name="n").select(
-        G.group_text("groups").alias("text"), "n"
+    per_text = (
+        C.count_events(listed, "groups", name="n")
+        .select(G.group_text("groups").alias("text"), "n")
+        .checkpoint()
     )
     found = pattern_pairs(names, per_text.select("text")).join(per_text, "text")
     sums = found.groupBy("pattern").agg(F.sum("n").alias("searches"))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from auditlens.functions import groups as G
 from auditlens.functions import timezones as TZ
 from auditlens.operators.filters import in_window
+from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
 from auditlens.sources.audit import distinct_events
+from auditlens.sources.catalog import small_dimension
 
 
 def count_events(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
@@ -253,12 +255,16 @@ def _estimate_with_exact_tail(
     The sketch aggregates map-side, so even a key holding a third of the log
     moves only one sketch per task.  Keys whose estimate is below
     ``exact_below`` are recounted exactly from their (key, username) pairs,
-    which are few by construction.
+    which are few by construction.  The estimates (one row per key) are
+    checkpointed, so the log is read once for them and once for the recount.
     """
-    est = pairs.groupBy(key).agg(
-        F.approx_count_distinct("username", rsd).alias("estimate")
+    checkpoint_root(pairs.sparkSession)
+    est = (
+        pairs.groupBy(key)
+        .agg(F.approx_count_distinct("username", rsd).alias("estimate"))
+        .checkpoint()
     )
-    small = est.where(F.col("estimate") < exact_below).select(key)
+    small = small_dimension(est.where(F.col("estimate") < exact_below).select(key))
     exact = (
         pairs.join(small, key, "left_semi")
         .groupBy(key)

@@ -26,15 +26,13 @@ def duplicate_audit_ids(df: DataFrame) -> DataFrame:
     """``id, copies, identical`` for ids on two or more rows.
 
     ``identical`` is true when all rows of the id agree in every column
-    (lists compared element by element): the least and greatest whole row
-    are then equal.
+    (lists compared element by element).
     """
-    row = F.struct(*AUDIT_COLUMNS)
+    rows = df.groupBy(*AUDIT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
-        df.groupBy("id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        rows.groupBy("id")
+        .agg(F.sum("n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical"))
         .where(F.col("copies") > 1)
-        .select("id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
 
@@ -43,30 +41,30 @@ def audit_quality_report(df: DataFrame, catalog: DataFrame, as_of: datetime | st
 
     ``repeated_rows`` counts rows beyond one per id; the other issues count
     events (ids).  A dataset is unknown unless it equals, exactly, a dataset
-    the catalog shows in the daily series.
+    the catalog shows in the daily series.  Rows are checked before copies are
+    merged, so only ids and flags are shuffled.
     """
-    cutoff = F.lit(TZ.as_instant(as_of))
-    per_id = df.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("dataset").alias("dataset"),
-        F.first("groups").alias("groups"),
-        F.first("date_time").alias("date_time"),
-        F.first("username").alias("username"),
+    known = small_dimension(
+        report_datasets(catalog).select("dataset", F.lit(True).alias("_known")).distinct()
     )
-    known = small_dimension(report_datasets(catalog).select("dataset", F.lit(True).alias("_known")))
-    flagged = per_id.join(known, "dataset", "left")
     g = F.col("groups")
     non_null = F.filter(g, lambda e: e.isNotNull())
-    totals = flagged.agg(
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if(F.col("_known").isNull()).alias("unknown_dataset"),
-        F.count_if(F.exists(g, lambda e: e.isNull())).alias("null_group_element"),
-        F.count_if(F.exists(g, lambda e: e == F.lit(""))).alias("empty_group_element"),
-        F.count_if(F.size(F.array_distinct(non_null)) < F.size(non_null)).alias(
-            "repeated_group_element"
-        ),
-        F.count_if(F.col("date_time") > cutoff).alias("future_dated"),
-        F.count_if(F.col("username").rlike(r"^\s|\s$")).alias("padded_username"),
+    checks = {
+        "unknown_dataset": F.col("_known").isNull(),
+        "null_group_element": F.exists(g, lambda e: e.isNull()),
+        "empty_group_element": F.exists(g, lambda e: e.eqNullSafe(F.lit(""))),
+        "repeated_group_element": F.size(F.array_distinct(non_null)) < F.size(non_null),
+        "future_dated": F.col("date_time") > F.lit(TZ.as_instant(as_of)),
+        "padded_username": F.col("username").rlike(r"^\s|\s$"),
+    }
+    per_id = (
+        df.join(known, "dataset", "left")
+        .select("id", *[F.when(c, 1).otherwise(0).alias(issue) for issue, c in checks.items()])
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.max(issue).alias(issue) for issue in checks])
+    )
+    totals = per_id.agg(
+        F.sum(F.col("copies") - 1).alias("repeated_rows"), *[F.sum(i).alias(i) for i in checks]
     )
     stacked = ", ".join(f"'{i}', coalesce(cast({i} as bigint), 0L)" for i in ISSUES)
     return totals.select(F.expr(f"stack({len(ISSUES)}, {stacked}) as (issue, rows)"))
