@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from auditlens.llm.components import connected_components
 
 HASH_SEED = 42
+SALTS = 16
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -139,8 +140,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = runs.mapInArrow(lambda batches: _link_sorted(batches, distance), "a long, b long")
     linked = connected_components(links)
     groups = distinct.join(linked, distinct.fp == linked.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
+        "fp",
+        "first_id",
+        F.col("component").isNotNull().alias("has_links"),
+        F.coalesce("component", "fp").alias("component"),
+        F.pmod(F.xxhash64("fp"), F.lit(SALTS)).cast("int").alias("salt"),
     )
-    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = groups.join(smallest, "component").select("fp", "component_id")
+    smallest = groups.where("has_links").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # A component may hold a large share of all fingerprints, so they meet its smallest key in several tasks.
+    salted = smallest.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    of_print = groups.join(salted, ["component", "salt"], "left").select("fp", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(of_print, "fp").select(F.col("id").alias(key), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
