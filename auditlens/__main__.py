@@ -17,10 +17,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from auditlens.jobs import events, feed, groups, history, hourly, quality, streams, usage
+from auditlens.jobs import accounts, events, feed, groups, history, hourly, quality, streams, usage
 from auditlens.jobs.params import EXAMPLE
 
-JOB_MODULES = (events, usage, groups, hourly, history, quality, feed, streams)
+JOB_MODULES = (events, usage, accounts, groups, hourly, history, quality, feed, streams)
 
 
 def find_job(name: str):

@@ -13,9 +13,13 @@ Modules:
   text, the raw scan and appending to an event table;
 - ``usage``: counts by day, dataset, group, user, client and month, totals,
   the dashboard, cost saving, daily series, the usage report, distinct users
-  (exact and estimated), per-account summaries and top accounts;
+  (exact and estimated), per-account summaries, top accounts and the forecast
+  of daily searches;
+- ``accounts``: working sessions, unusual days, group membership over time and
+  the accounts that opened each record;
 - ``groups``: group ids, teams-first order, parents, child flags, the pivot,
-  the group table, ancestry, the group catalog and per-group filtered totals;
+  the group table, ancestry, usage with
+  all units below, the group catalog and per-group filtered totals;
 - ``hourly``: hourly counts, grid, averages and profiles, also per group;
 - ``history``: month labels, monthly counts, the month axis and cumulative
   history;

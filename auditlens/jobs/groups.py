@@ -58,6 +58,11 @@ def group_ancestry(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -
     return GT.group_ancestry(GT.group_parents(names, p.settings))
 
 
+def group_subtree_usage(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """Searches and accounts of each group in the window with everything below it."""
+    return GT.group_subtree_usage(audit(spark, data_dir), p.window(), p.settings)
+
+
 def group_catalog(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Every group seen, with events, users and active period."""
     return C.group_catalog(audit(spark, data_dir))

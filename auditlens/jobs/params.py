@@ -27,6 +27,8 @@ class JobParams:
     # UTC bounds for the plain time-range filter.
     lo: str | None = "2024-03-01T00:00:00Z"
     hi: str | None = "2024-05-01T00:00:00Z"
+    # The forecast learns from events before this UTC midnight.
+    forecast_from: str = "2024-12-01T00:00:00Z"
     # Group filters of the example reports.
     group: str = "revenue"
     without_group: str = "monitoring"

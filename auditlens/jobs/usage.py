@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.jobs.params import EXAMPLE, JobParams, audit, catalog
 from auditlens.operators import counts as C
+from auditlens.operators import forecast as FC
 from auditlens.operators.ordering import with_position
 from auditlens.plans import reports as R
 
@@ -127,7 +130,11 @@ def usage_report(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) ->
     )
 
 
-
 def top_accounts(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """The ten busiest accounts per dataset in the window."""
     return C.top_accounts(audit(spark, data_dir), p.window(), 10)
+
+
+def usage_forecast(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """Expected searches on each of the 28 days from ``forecast_from`` on."""
+    return FC.usage_forecast(audit(spark, data_dir), datetime.fromisoformat(p.forecast_from))

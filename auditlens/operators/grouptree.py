@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions import groups as G
+from auditlens.functions import timezones as TZ
+from auditlens.operators.filters import in_window
 from auditlens.operators.ordering import with_position
 from auditlens.session import checkpoint_root
 from auditlens.settings import DEFAULT_SETTINGS, ReportSettings
+from auditlens.sources.audit import distinct_events
 
 
 def order_key(name: Column | str = "name", settings: ReportSettings = DEFAULT_SETTINGS) -> Column:
@@ -160,3 +163,56 @@ def group_ancestry(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
     else:
         raise RuntimeError("group parent links did not resolve; is there a cycle?")
     return state.select("name", F.col("anc").alias("root_name"), F.col("depth").cast("int"))
+
+
+def group_ancestors(parents: DataFrame) -> DataFrame:
+    """``name, ancestor`` for every group with itself and each group above it.
+
+    Each round joins the known steps with themselves, so their reach doubles.
+    """
+    checkpoint_root(parents.sparkSession)
+    up = parents.select(
+        "name", F.explode(F.array_compact(F.array("name", "parent_name"))).alias("ancestor")
+    ).checkpoint()
+    known, found = 0, up.count()
+    while found > known:
+        further = up.select(F.col("name").alias("ancestor"), F.col("ancestor").alias("top"))
+        up = up.join(further, "ancestor").select("name", F.col("top").alias("ancestor"))
+        up = up.distinct().checkpoint()
+        known, found = found, up.count()
+    return up
+
+
+def group_subtree_usage(
+    df: DataFrame, window: TZ.Window, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Usage of each group with everything below it: ``name, searches, own_searches, accounts``.
+
+    An event counts once for a group, however many groups below it the event holds.
+    Many events share few distinct sets of groups, so the tree is applied to the sets
+    and only counts per set and account are summed up it.
+    """
+    checkpoint_root(df.sparkSession)
+    events = distinct_events(in_window(df, window).select("id", "username", "date_time", "groups"))
+    held = F.when(F.size("groups") > 0, F.array_sort(F.array_distinct("groups"))).otherwise(
+        F.array(F.lit(settings.ungrouped_label))
+    )
+    counts = (
+        events.groupBy(held.alias("held"), "username").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    )
+    names = counts.select("held").distinct().select("held", F.explode("held").alias("name"))
+    ancestors = group_ancestors(group_parents(names.select("name").distinct(), settings))
+    reached = names.join(ancestors, "name").groupBy("held", "ancestor").agg(
+        F.max(F.col("name") == F.col("ancestor")).alias("own")
+    )
+    return (
+        counts.join(reached, "held")
+        .groupBy(F.col("ancestor").alias("name"), "username")
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("own"), F.col("n")).otherwise(0)).alias("own"))
+        .groupBy("name")
+        .agg(
+            F.sum("n").alias("searches"),
+            F.sum("own").alias("own_searches"),
+            F.count(F.lit(1)).alias("accounts"),
+        )
+    )

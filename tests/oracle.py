@@ -9,9 +9,9 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-from auditlens.jobs import events, feed, groups, history, hourly, quality, streams, usage
+from auditlens.jobs import accounts, events, feed, groups, history, hourly, quality, streams, usage
 
-JOB_MODULES = (events, usage, groups, hourly, history, quality, feed, streams)
+JOB_MODULES = (events, usage, accounts, groups, hourly, history, quality, feed, streams)
 SQL_DIR = Path(__file__).resolve().parent.parent / "auditlens" / "jobs"
 TABLES = ("audit_log", "audit_feed", "report_requests", "dataset_catalog")
 
