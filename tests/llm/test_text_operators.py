@@ -87,6 +87,22 @@ def test_quality_counts_equal_plain_ones(spark, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_bands_reject_marked_up_words_and_keep_prose(spark):
+    # Two invented languages; every tenth text is made-up junk with marks on its words.
+    rng, rows = random.Random(11), []
+    speech = {"aa": ["the", "ing", "er", "on", "and "], "bb": ["gru", "sk", "ort", "en ", "dva"]}
+    for i in range(600):
+        lang = ("aa", "bb")[i % 2]
+        text = _words(rng, speech[lang], rng.randint(80, 300))
+        rows.append((i, " ".join(w + rng.choice(["$$$", "***", "%%%"]) for w in text.split()) if i % 20 < 2 else text, lang))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        found = fertility.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), f.read()).collect()
+    assert not any(r.base_failed for r in found)
+    junk, prose = [r.kept for r in found if r.doc_id % 20 < 2], [r.kept for r in found if r.doc_id % 20 >= 2]
+    # Fertility separates most junk, not all of it.
+    assert sum(junk) <= 0.25 * len(junk) and sum(prose) >= 0.97 * len(prose)
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     # Two invented languages, and junk made of symbols or repeated words.
     rng, rows = random.Random(5), []
