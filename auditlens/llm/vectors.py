@@ -3,8 +3,8 @@
 Two codebooks, one per vector half, span a grid of cells.  A vector is stored in
 its nearest cell and visits the cells nearest to it, in the order of the summed
 distances of the halves (the multi-sequence order).  The number of visits is the
-smallest that reaches the target recall on a sample searched by brute force.  All
-vectors that meet in a cell are compared exactly, in double precision.
+smallest that reaches the target recall for links at the threshold, tried on a sample
+of distinct vectors.  All vectors that meet in a cell are compared exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -60,19 +60,38 @@ def codebook(x: np.ndarray, k: int, seed: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def at_cosine(x: np.ndarray, cosine: float, seed: int = 3) -> np.ndarray:
+    """For each unit vector another one at just this cosine, in a random direction."""
+    away = np.random.default_rng(seed).normal(size=x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    return cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * away / np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+
+
+def meeting_ranks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many visits each pair needs until one side reaches the other's cell; both get cells, nearest first."""
+    hits = (a == b[:, :1]) | (b == a[:, :1])
+    return np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, a.shape[1])
+
+
 def fit_grid(sample: np.ndarray, rows: int, threshold: float, recall: float, most: int = 64) -> Grid:
-    """Codebooks sized so that a cell holds some dozens of ``rows``, and the visits that reach ``recall``."""
-    x, cut = unit(sample), max(1, sample.shape[1] // 2)
-    k = int(np.clip(np.sqrt(rows / 64), 1, min(128, len(x))))
-    grid = Grid((codebook(x[:, :cut], k, 1), codebook(x[:, cut:], k, 2)), min(most, k * k))
-    cells, ranks = grid.cells(x), []
-    for at in range(0, len(x), 1000):
-        a, b = np.nonzero(x[at : at + 1000] @ x.T >= threshold)
-        a, b = (a + at)[a + at != b], b[a + at != b]
-        ranks.append(np.where((found := cells[a] == cells[b, :1]).any(axis=1), found.argmax(axis=1) + 1, grid.visits))
-    ranks = np.concatenate(ranks)
-    needed = int(np.quantile(ranks, recall, method="higher")) if len(ranks) else 8
-    return Grid(grid.halves, min(needed, grid.visits))
+    """Codebooks sized so that a cell holds some dozens of ``rows``, and the visits that reach ``recall``.
+
+    Only distinct vectors count, as copies always meet.  One half fits the codebooks.
+    The visits must suffice for vectors of the other half moved just to the threshold,
+    and for the weakest link of each.
+    """
+    x, cut = np.unique(unit(sample), axis=0), max(1, sample.shape[1] // 2)
+    fitted, tried = x[::2], np.arange(1, len(x), 2) if len(x) > 1 else np.arange(1)
+    k = int(np.clip(np.sqrt(rows / 64), 1, min(128, len(fitted))))
+    grid = Grid((codebook(fitted[:, :cut], k, 1), codebook(fitted[:, cut:], k, 2)), min(most, k * k))
+    cells, ranks = grid.cells(x), [meeting_ranks(grid.cells(x[tried]), grid.cells(at_cosine(x[tried], threshold)))]
+    for own in np.array_split(tried, -(-len(tried) // 1000)):
+        near = x[own] @ x.T
+        near[(near < threshold) | (own[:, None] == np.arange(len(x)))] = 2
+        linked = near.min(axis=1) < 2
+        ranks.append(meeting_ranks(cells[own[linked]], cells[near.argmin(axis=1)[linked]]))
+    ranks = [ranks[0], np.concatenate(ranks[1:])]
+    return Grid(grid.halves, max(int(np.quantile(r, recall, method="higher")) for r in ranks if len(r)))
 
 
 def _link_cell(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from auditlens.llm import chat
 from auditlens.llm.html import extract_text
 from auditlens.llm.urls import Rule, filter_urls
-from auditlens.llm.vectors import near_duplicate_vectors
+from auditlens.llm.vectors import at_cosine, fit_grid, near_duplicate_vectors, unit
 
 SHARED = "we use small files to remember what you like on this site"
 
@@ -77,3 +77,12 @@ def test_embedding_links_equal_brute_force(spark):
         assert (links <= exact).all() and links.sum() >= 0.9 * exact.sum()
         assert np.mean([found[i].component_id == labels[i] for i in range(len(x))]) >= 0.9
         assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
+
+
+def test_copies_do_not_hide_links_between_different_vectors():
+    rng = np.random.default_rng(5)
+    sample, x = rng.normal(size=(6000, 32)), unit(rng.normal(size=(3000, 32)))
+    sample[:2000] = sample[0]
+    grid = fit_grid(sample, 20_000, 0.95, 0.99)
+    a, b = grid.cells(x), grid.cells(at_cosine(x, 0.95, seed=9))
+    assert ((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).mean() >= 0.97
