@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, capacity: int = 8192) -> DataFrame:
     """Pack documents into sequences of ``capacity`` characters.
 
     No sequence holds two documents with the same text, letter case and white space
-    aside, or of one source, unless that source is too frequent for it.
+    aside, or of one source.
     """
     text = F.regexp_replace(F.lower(F.trim("text")), r"\s+", " ")
     return pack(docs, "doc_id", F.length("text"), F.col("source"), F.xxhash64(text), capacity)

@@ -4,10 +4,9 @@ Documents are dealt at random to shards of bounded size and packed there, longes
 first.  A shard keeps its open bins ordered by the room left.  Every bin carries
 bitmaps of the sources and duplicate clusters it holds; a document goes to the
 tightest bin with enough room that holds neither its source nor its cluster, found
-by searching on from the first bin that has the room.  A source with more documents
-than there will be bins is dealt to several marks, so that a bin may hold it more
-than once and a hot source doesn't leave bins half empty.  Documents longer than a bin
-fill bins of their own, and their remainder is packed like a document.
+by searching on from the first bin that has the room.  If there is none, a new bin is
+opened, so a source with very many documents leaves bins less full.  Documents longer
+than a bin fill bins of their own, and their remainder is packed like a document.
 """
 
 from __future__ import annotations
@@ -64,15 +63,6 @@ def _numbers(values: pd.Series) -> np.ndarray:
     return np.where((codes >= 0) & (counts[codes] > 1), shared[codes], -1)
 
 
-def _source_marks(items: pd.DataFrame, capacity: int) -> np.ndarray:
-    """Numbers of the sources; one too frequent for one place a bin has several."""
-    codes = pd.factorize(items["source"])[0]
-    bins = max(1.0, items["length"].sum() / capacity)
-    allowed = np.ceil(1.5 * np.bincount(codes + 1)[codes + 1] / bins).astype(int)
-    part = pd.Series(codes).groupby(codes).cumcount().to_numpy() % np.maximum(allowed, 1)
-    return _numbers(pd.Series(codes * len(items) + part).where(codes >= 0))
-
-
 def _pack_shard(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """One row per packed piece of the shard's documents."""
     whole, rest = np.divmod(rows["size"].to_numpy(np.int64), capacity)
@@ -81,7 +71,7 @@ def _pack_shard(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
     full = pd.DataFrame({"id": piece["id"], "start": start, "length": capacity, "bin": np.arange(len(piece)), "slot": 0})
     items = rows.assign(start=whole * capacity, length=rest)[(rest > 0) | (whole == 0)]
     items = items.sort_values(["length", "order"], ascending=[False, True], kind="stable")
-    bins = best_fit(items["length"].to_numpy(np.int64), _source_marks(items, capacity), _numbers(items["cluster"]), capacity)
+    bins = best_fit(items["length"].to_numpy(np.int64), _numbers(items["source"]), _numbers(items["cluster"]), capacity)
     items = items.assign(bin=bins + len(full))
     items["slot"] = items.groupby("bin").cumcount()
     out = pd.concat([full, items[["id", "start", "length", "bin", "slot"]]])

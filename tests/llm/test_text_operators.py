@@ -141,6 +141,16 @@ def test_packing_keeps_everything_and_obeys_conflicts(spark):
         assert len({clusters[p.doc_id] for p in items}) == len(items)
 
 
+def test_no_bin_holds_a_frequent_source_twice(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, 10 + i % 30, "hot" if i % 3 == 0 else f"s{i}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    pieces = packing.pack(docs, "doc_id", F.col("size"), F.col("source"), F.col("doc_id"), 100).collect()
+    hot = [p.bin_id for p in pieces if p.doc_id % 3 == 0]
+    assert len(pieces) == 600 and len(set(hot)) == len(hot) == 200
+
+
 def test_empty_tables(spark):
     from pyspark.sql import functions as F
 
