@@ -31,6 +31,16 @@ def test_page_texts(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_repeats_are_found_over_all_pages_of_a_host(spark):
+    # Made-up pages without any marked block; long ones lie between the two that share a passage.
+    filler = [" ".join(f"w{n}x{i}" for i in range(150_000)) for n in range(5)]
+    bodies = [f"<div>{SHARED}</div><div>first page</div>", *(f"<div>{f}</div>" for f in filler), f"<div>{SHARED}</div><div>last page</div>"]
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    for parts in (1, 7):
+        found = {r.page_id: r.text for r in extract_text(pages.repartition(parts)).collect()}
+        assert found == {0: "first page", **{i + 1: f for i, f in enumerate(filler)}, 6: "last page"}
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("net", "/", False), Rule("example.net", "/en/", True), Rule("example.com", "/de/", False)]
     urls = ["http://A.Example.NET/en/1?q", "http://a.example.net/fr", "x://example.com/de/", "x://badexample.com/de/", "http://a.net", None, "no scheme", "http://h/a://b.net/"]
