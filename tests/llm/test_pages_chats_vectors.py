@@ -51,6 +51,15 @@ def test_url_rules_and_model(spark):
     assert {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_url_model_reads_the_query(spark):
+    # Invented URLs that differ only after the question mark.
+    rules = [Rule("good.org", "/", True), Rule("bad.org", "/", False)]
+    urls = [f"http://{host}.org/p?{query}={i}" for i in range(60) for host, query in (("good", "article"), ("bad", "casino"))]
+    urls += ["http://x.com/p?article=7", "http://x.com/p?casino=7"]
+    rows = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect()
+    assert rows[-2].score > rows[-1].score
+
+
 def test_chat_events_fold_and_read_back(spark):
     # An invented log: streamed deltas, an edit, a regenerated answer and control strings as text.
     log = [
