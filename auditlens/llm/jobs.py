@@ -12,10 +12,12 @@ from auditlens.llm.classifier import score_quality
 from auditlens.llm.fertility import judge_quality
 from auditlens.llm.html import extract_text
 from auditlens.llm.language import identify_languages
+from auditlens.llm.mixing import mix_sources
 from auditlens.llm.packing import pack
 from auditlens.llm.simhash import near_duplicate_groups
 from auditlens.llm.urls import Rule, filter_urls
 from auditlens.llm.vectors import near_duplicate_vectors
+from auditlens.operators.ordering import with_position
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,6 +96,17 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(table(spark, data_dir, "documents"))
 
 
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix as large as the corpus takes each document.
+
+    Sources in order of name weigh 5, 2, 1, 5 and so on; documents without one come last.
+    """
+    docs = table(spark, data_dir, "documents")
+    ordered = with_position(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("position") - 1) % 3 + 1)
+    return mix_sources(docs, ordered.select("source", weight.alias("weight"))).drop("source", "copies")
+
+
 URL_RULES = [
     Rule("net", "/", allow=False),
     Rule("example.net", "/en/", allow=True),
