@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.llm.sampling import smallest_hashes
+
 TOKENS = re.compile(r"\w+|[^\w\s]+")
 SHAPES = [(re.compile(r"[^\W\d_]+"), lambda m: "XX" if m[0].isupper() and len(m[0]) > 1 else "Xx" if m[0][0].isupper() else "x"), (re.compile(r"\d+"), "9")]
 
@@ -157,13 +159,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     Rows whose text is null or longer than ``longest`` are left out of the sample
     (never out of the scoring), which bounds what the driver holds.
     """
-    chosen = (
-        labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.min(label).cast("int").alias("_label"))
-        .orderBy(F.xxhash64("_key"), "_key")
-        .limit(most)
-    )
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    chosen = smallest_hashes(known.groupBy(F.col(key).alias("_key")).agg(F.min(label).cast("int").alias("_label")), ["_key"], most)
     rows = docs.where(F.length(text) <= longest).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     found = rows.join(F.broadcast(chosen), "_key").select(F.xxhash64("_key"), "_key", "_text", "_label").collect()
     return [(r[2], r[3]) for r in sorted(found)]
