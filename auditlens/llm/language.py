@@ -15,7 +15,6 @@ every language.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,7 +31,7 @@ SEPARATOR = 0
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    letters: dict[str, int]  # letter -> symbol; other letters share the last symbol
+    symbols: np.ndarray  # of every byte; those that no sample has share one
     width: int  # symbols in a table row, padding included
     table: np.ndarray  # [state row + symbol] -> (next state row << 1) | phrase ended
     roots: np.ndarray
@@ -45,16 +44,16 @@ def _letter_points() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def _symbols(letters: dict[str, int]) -> np.ndarray:
-    table = np.where(_letter_points(), len(letters) + 1, SEPARATOR).astype(np.uint8)
-    for letter, symbol in letters.items():
-        table[ord(letter)] = symbol
-    return table
+def _spell(text: str) -> np.ndarray:
+    """The UTF-8 bytes of the text's letters, lowered; any other character is a space."""
+    points = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+    letters = np.where(_letter_points()[points], points, ord(" ")).astype(np.uint32)
+    return np.frombuffer(letters.tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
 def _encode(text: str, symbols: np.ndarray) -> np.ndarray:
-    """Lower-cased letters as symbols; any run of other characters is one separator."""
-    codes = symbols[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
+    """Symbols of the letters' bytes; any run of other characters is one separator."""
+    codes = symbols[_spell(text)]
     keep = codes != SEPARATOR
     keep[1:] |= keep[:-1].copy()
     return codes[keep]
@@ -90,12 +89,15 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return steps
 
 
-def train(samples: dict[str, list[str]], alphabet: int = 60) -> LanguageModel:
-    """Build the automata from sampled texts per language."""
+def train(samples: dict[str, list[str]]) -> LanguageModel:
+    """Build the automata from sampled texts per language.
+
+    Letters are spelled in bytes, so every alphabet is told apart with few symbols.
+    """
     languages = sorted(samples)
-    seen = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-    letters = {c: i + 1 for i, (c, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:alphabet])}
-    symbols, width = _symbols(letters), len(letters) + 3
+    seen = np.setdiff1d(np.unique(np.concatenate([_spell(t) for texts in samples.values() for t in texts])), [ord(" ")])
+    symbols, width = np.full(256, len(seen) + 1, np.uint8), len(seen) + 3
+    symbols[seen], symbols[ord(" ")] = np.arange(1, len(seen) + 1), SEPARATOR
     tables, roots, bits, offset = [], [], [], 0
     for language in languages:
         codes = np.concatenate([np.append(_encode(t, symbols), SEPARATOR) for t in samples[language]])
@@ -112,7 +114,7 @@ def train(samples: dict[str, list[str]], alphabet: int = 60) -> LanguageModel:
         roots.append(offset * width)
         bits.append(np.log2(len(codes) + 1))
         offset += len(steps)
-    return LanguageModel(languages, letters, width, np.concatenate(tables), np.array(roots, np.int32), np.array(bits))
+    return LanguageModel(languages, symbols, width, np.concatenate(tables), np.array(roots, np.int32), np.array(bits))
 
 
 def _phrases(model: LanguageModel, windows: np.ndarray) -> np.ndarray:
@@ -126,14 +128,14 @@ def _phrases(model: LanguageModel, windows: np.ndarray) -> np.ndarray:
     return count
 
 
-def identify(model: LanguageModel, symbols: np.ndarray, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and confidence of each text.
 
     The confidence reads parse lengths as code lengths: the share of the best
     language in the sum of ``2 ** -bits`` over all languages.
     """
     found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    codes = [_encode(t, symbols) if t else np.empty(0, np.uint8) for t in texts]
+    codes = [_encode(t, model.symbols) if t else np.empty(0, np.uint8) for t in texts]
     spelled = [i for i, c in enumerate(codes) if c.any()]
     if not spelled or not model.languages:
         return found, scores
@@ -177,13 +179,13 @@ def sample_texts(
 
 def language_column(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     """Struct of ``lang_pred`` and ``score`` for a text column, read whole."""
-    shared = docs.sparkSession.sparkContext.broadcast((model, _symbols(model.letters)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred string, score double>")
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for at in range(0, len(texts), 256):
-            found, share = identify(*shared.value, texts.slice(at, 256).to_pylist())
+            found, share = identify(shared.value, texts.slice(at, 256).to_pylist())
             langs += found
             scores.append(share)
         return pa.StructArray.from_arrays(
@@ -202,6 +204,6 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id"
     never read.
     """
     samples = sample_texts(labelled, text, lang, key)
-    model = train(samples) if samples else LanguageModel([], {}, 3, np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))
+    model = train(samples) if samples else LanguageModel([], np.zeros(256, np.uint8), 3, np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))
     rows = docs.select(F.col(key), F.col(text).alias("_text"))
     return rows.select(F.col(key), language_column(docs, model, "_text").alias("_p")).select(key, "_p.lang_pred", "_p.score")
