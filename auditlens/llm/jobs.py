@@ -92,8 +92,16 @@ def pack_documents(docs: DataFrame, capacity: int = 8192) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in the training sequences."""
-    return pack_documents(table(spark, data_dir, "documents"))
+    """Every document's place in the training sequences, none of which holds two near copies."""
+    return pack_apart(table(spark, data_dir, "documents"))
+
+
+def pack_apart(docs: DataFrame, capacity: int = 8192) -> DataFrame:
+    """Like ``pack_documents``, but near copies count as copies too."""
+    row = F.struct("doc_id", F.length("text").alias("size"), "source").alias("row")
+    groups = near_duplicate_groups(docs.select(row, "text"), "row", shingle=3, distance=3)
+    rows = groups.select("row.*", F.xxhash64("component_id").alias("cluster"))
+    return pack(rows, "doc_id", F.col("size"), F.col("source"), F.col("cluster"), capacity)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 
 from auditlens.llm import chat
 from auditlens.llm.html import extract_text
+from auditlens.llm.sampling import smallest_hashes
 from auditlens.llm.urls import Rule, filter_urls
 from auditlens.llm.vectors import at_cosine, fit_grid, near_duplicate_vectors, unit
 
@@ -31,6 +32,16 @@ def test_page_texts(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_names_that_only_contain_a_marked_word_stay(spark):
+    # A made-up article; the last three blocks are what a reader doesn't come for.
+    kept = ["related-work", "social-history", "ad-1789", "banner-making", "notices-of-1850"]
+    gone = ["comments", "comment-list", "ad", "ad-slot wide", "cookie_notice"]
+    page = "<article>" + "".join(f"<div class='{name}'>{name}</div>" for name in kept + gone) + "</article>"
+    rows = extract_text(spark.createDataFrame([(1, "http://a.org", page, "x")], "page_id long, url string, html string, text string"))
+    assert rows.first().text == "\n".join(kept)
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_repeats_are_found_over_all_pages_of_a_host(spark):
     # Made-up pages without any marked block; long ones lie between the two that share a passage.
     filler = [" ".join(f"w{n}x{i}" for i in range(150_000)) for n in range(5)]
@@ -105,3 +116,31 @@ def test_copies_do_not_hide_links_between_different_vectors():
     grid = fit_grid(sample, 20_000, 0.95, 0.99)
     a, b = grid.cells(x), grid.cells(at_cosine(x, 0.95, seed=9))
     assert ((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).mean() >= 0.97
+
+
+def test_widths_and_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [0.0, 1.0, 0.0]), (5, [0.0, 2.0, 0.0]), (6, [0.0, 3.0, 0.1]), (7, [1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 2, 5), (5, 2, 5), (6, 2, 5), (7, 0, 7)]
+
+
+def test_cells_out_of_reach_hold_no_link():
+    rng = np.random.default_rng(8)
+    x = unit(rng.normal(size=(4000, 16)))
+    grid = fit_grid(x, 100_000, 0.95, 0.99)
+    near, all_cells = grid.cells(x, np.sqrt(0.1)), grid.cells(x)
+    home = grid.cells(at_cosine(x, 0.95))[:, :1]
+    assert ((near == home).any(axis=1) == (all_cells == home).any(axis=1)).all() and (near == -1).any()
+
+
+def test_a_sample_does_not_grow_with_the_tasks(spark):
+    rows = spark.range(100_000)
+    samples = []
+    for parts in (4, 64):
+        few = smallest_hashes(rows.repartition(parts), ["id"], 100)
+        # What tasks return is bounded by the rows below the cut-off.
+        below = few._jdf.queryExecution().optimizedPlan().children().head()
+        assert "Filter" in str(below) and "xxhash64" in str(below)
+        samples.append([r.id for r in few.collect()])
+    assert samples[0] == samples[1] and len(samples[0]) == 100
+    assert smallest_hashes(spark.range(5), ["id"], 100).count() == 5

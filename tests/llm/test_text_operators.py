@@ -158,3 +158,34 @@ def test_empty_tables(spark):
     assert simhash.near_duplicate_groups(docs).count() == 0
     assert packing.pack(docs, "doc_id", F.length("text"), F.col("source"), F.col("lang"), 10).count() == 0
     assert language.identify_languages(docs, docs).count() == 0
+
+
+def test_every_alphabet_is_told_apart(spark):
+    # Six invented languages with an alphabet each; the last has few texts.
+    rng, rows = random.Random(9), []
+    starts = [0x61, 0x3B1, 0x430, 0x561, 0x10D0, 0x4E00]
+    for i in range(300):
+        n = i % 6 if i % 60 < 6 or i % 6 < 5 else 0
+        letters = [chr(starts[n] + k) for k in range(24)]
+        rows.append((i, " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(40)), f"l{n}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, docs.where("doc_id < 200")).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
+def test_bands_are_fitted_on_a_sample_of_each_language(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "'some text' text", "case when id % 100 = 0 then 'rare' when id % 7 > 0 then 'hot' end lang")
+    counts = {r.lang: r["count"] for r in fertility.sample_languages(docs, "doc_id", "text", "lang", 300).groupBy("lang").count().collect()}
+    assert counts["rare"] == 50 and 200 < counts["hot"] < 400 and 200 < counts[None] < 400
+
+
+def test_near_copies_never_share_a_sequence(spark):
+    from auditlens.llm.jobs import pack_apart
+
+    rng = random.Random(12)
+    base = [_words(rng, ["ab", "cd", "ef", "gh"], 200) for _ in range(5)]
+    docs = _docs(spark, [f"{b} {'end' if k else 'stop'}" for b in base for k in range(4)])
+    near = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
+    pieces = pack_apart(docs.withColumn("source", docs.doc_id.cast("string"))).collect()
+    assert len({p.doc_id for p in pieces}) == 20
+    assert len({(p.bin_id, near[p.doc_id]) for p in pieces}) == len(pieces)
