@@ -18,7 +18,7 @@ def time_range(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> Da
 
 def local_date_window(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Events between London midnights of the start and end dates."""
-    return distinct_events(FL.local_date_window(audit(spark, data_dir), p.start, p.end, p.settings))
+    return distinct_events(FL.in_window(audit(spark, data_dir), p.window()))
 
 
 def month_to_date(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
@@ -55,7 +55,7 @@ def combined_filter(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE)
     """Events in the window, matching the include pattern and not the exclusion."""
     return distinct_events(
         FL.combined_filter(
-            audit(spark, data_dir), p.window(), p.combined_group, p.combined_without_group
+            audit(spark, data_dir), p.window(), p.combined_group, p.combined_without
         )
     )
 

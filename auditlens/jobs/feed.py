@@ -73,6 +73,7 @@ def report_json_export(spark: SparkSession, data_dir: str, p: JobParams = EXAMPL
     target = new_work_dir(spark, "reports")
     paths = R.export_reports(
         audit(spark, data_dir), catalog(spark, data_dir), target, p.start, p.end, p.as_of,
+        p.report_group, p.report_without,
         settings=p.settings,
     )
     written = None

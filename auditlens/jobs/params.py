@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +20,10 @@ from auditlens.sources.requests import read_requests
 class JobParams:
     """A report configuration: window, clock, filters and settings."""
 
-    # Report window as local dates; the end date is exclusive.
-    start: str = "2024-03-01"
-    end: str = "2024-05-01"
+    # Report window as local dates; the end date is exclusive.  Without a start it
+    # begins with the local month of ``as_of``, without an end it is open.
+    start: str | None = "2024-03-01"
+    end: str | None = "2024-05-01"
     # The clock: "today" and "this month" are read at this instant.
     as_of: str = "2024-12-20T12:00:00Z"
     # UTC bounds for the plain time-range filter.
@@ -30,22 +32,25 @@ class JobParams:
     # The forecast learns from events before this UTC midnight.
     forecast_from: str = "2024-12-01T00:00:00Z"
     # Group filters of the example reports.
-    group: str = "revenue"
-    without_group: str = "monitoring"
+    group: str | None = "revenue"
+    without_group: str | None = "monitoring"
     without_groups: tuple[str, ...] = ("/Team Revenue", "/Monitoring/Uptime")
-    combined_group: str = "pensions"
-    combined_without_group: str = "appeals"
-    filtered_without_groups: tuple[str, ...] = ("/Monitoring/Uptime",)
+    combined_group: str | None = "pensions"
+    combined_without: str | tuple[str, ...] | None = "appeals"
+    filtered_without: str | tuple[str, ...] | None = ("/Monitoring/Uptime",)
     # Filters of the usage report: text to find, and text or exact names to leave out.
     report_group: str | None = None
     report_without: str | tuple[str, ...] | None = None
     settings: ReportSettings = field(default_factory=lambda: DEFAULT_SETTINGS)
 
     def window(self) -> TZ.Window:
-        return TZ.local_date_window(self.start, self.end, self.settings.local_tz)
+        return TZ.report_window(self.start, self.end, self.settings.local_tz, self.as_of)
+
+    def first_date(self) -> str:
+        return self.start or TZ.month_start(self.as_of, self.settings.local_tz).astimezone(ZoneInfo(self.settings.local_tz)).date().isoformat()
 
     def day_types(self) -> tuple[int, int]:
-        return TZ.day_type_counts(self.start, self.end, self.settings.local_tz, self.as_of)
+        return TZ.day_type_counts(self.first_date(), self.end, self.settings.local_tz, self.as_of)
 
 
 EXAMPLE = JobParams()

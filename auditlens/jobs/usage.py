@@ -76,9 +76,7 @@ def today_count(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> D
 
 def filtered_count(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Searches in the window matching the pattern and holding none of the listed names."""
-    return R.filtered_count(
-        audit(spark, data_dir), p.window(), p.group, list(p.filtered_without_groups)
-    )
+    return R.filtered_count(audit(spark, data_dir), p.window(), p.group, p.filtered_without)
 
 
 def usage_hour_cube(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:

@@ -21,17 +21,16 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
     """Add ``name`` numbering the rows 1..n in ``order`` (ties in arbitrary order)."""
     checkpoint_root(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    # The identifier counts a partition's rows in its lower 33 bits.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    tagged = ordered.select("*", F.spark_partition_id().alias("_part"), row.alias("_rn"))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
-    local = tagged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
     return (
-        local.join(F.broadcast(offsets), "_part")
+        tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int"))
         .drop("_part", "_n", "_offset", "_rn")
     )

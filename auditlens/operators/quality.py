@@ -55,7 +55,7 @@ def audit_quality_report(df: DataFrame, catalog: DataFrame, as_of: datetime | st
         "empty_group_element": F.exists(g, lambda e: e.eqNullSafe(F.lit(""))),
         "repeated_group_element": F.size(F.array_distinct(non_null)) < F.size(non_null),
         "future_dated": F.col("date_time") > F.lit(TZ.as_instant(as_of)),
-        "padded_username": F.col("username").rlike(r"^\s|\s$"),
+        "padded_username": F.col("username").rlike(r"(?U)\A\s|\s\z"),
     }
     per_id = (
         df.join(known, "dataset", "left")

@@ -169,11 +169,13 @@ def usage_report_parts(
     weekdays, weekend_days = TZ.day_type_counts(
         start_text, end, settings.local_tz, as_of, count_end_day=count_end_day
     )
-    exact = [without_group] if isinstance(without_group, str) else list(without_group or [])
+    pattern = without_group if isinstance(without_group, str) else None
+    exact = list(without_group or []) if pattern is None else []
     parameters = spark.range(1).select(
         F.lit(start_text).alias("from"),
         F.lit(end).cast("string").alias("to"),
         F.lit(group).cast("string").alias("current_group"),
+        F.lit(pattern).cast("string").alias("without_group"),
         F.array(*map(F.lit, exact)).cast("array<string>").alias("without_groups"),
     )
     return {

@@ -19,6 +19,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_repeated_fields(spark: SparkSession) -> SparkSession:
+    """Let JSON objects that name a field twice be parsed; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
