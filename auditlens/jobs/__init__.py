@@ -13,10 +13,11 @@ Modules:
   text, the raw scan and appending to an event table;
 - ``usage``: counts by day, dataset, group, user, client and month, totals,
   the dashboard, cost saving, daily series, the usage report, distinct users
-  (exact and estimated), per-account summaries, top accounts and the forecast
-  of daily searches;
+  (exact and estimated), per-account summaries, top accounts, the forecast of
+  daily searches, gaps in the log, new levels of use and what drove a change;
 - ``accounts``: working sessions, unusual days, group membership over time and
-  the accounts that opened each record;
+  landed events in conflict with it, the accounts that opened each record, how
+  searches end, retention, and old events without personal data;
 - ``groups``: group ids, teams-first order, parents, child flags, the pivot,
   the group table, ancestry, usage with
   all units below, the group catalog and per-group filtered totals;

@@ -31,6 +31,10 @@ class JobParams:
     hi: str | None = "2024-05-01T00:00:00Z"
     # The forecast learns from events before this UTC midnight.
     forecast_from: str = "2024-12-01T00:00:00Z"
+    # Events before this instant lose their personal data.
+    pseudonyms_before: str = "2023-12-20T00:00:00Z"
+    # The date that divides the window when two periods are compared.
+    middle: str = "2024-04-01"
     # Group filters of the example reports.
     group: str | None = "revenue"
     without_group: str | None = "monitoring"

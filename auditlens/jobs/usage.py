@@ -6,7 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlens.functions.timezones import as_instant
 from auditlens.jobs.params import EXAMPLE, JobParams, audit, catalog
+from auditlens.operators import changes as CH
 from auditlens.operators import counts as C
 from auditlens.operators import forecast as FC
 from auditlens.operators.ordering import with_position
@@ -136,3 +138,18 @@ def top_accounts(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) ->
 def usage_forecast(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Expected searches on each of the 28 days from ``forecast_from`` on."""
     return FC.usage_forecast(audit(spark, data_dir), datetime.fromisoformat(p.forecast_from))
+
+
+def log_gaps(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """Dates before ``as_of``'s with far fewer searches than usual."""
+    return CH.log_gaps(audit(spark, data_dir), as_instant(p.as_of).date())
+
+
+def usage_change_points(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """The weeks before ``as_of`` in which a group's use moved to a new level."""
+    return CH.usage_change_points(audit(spark, data_dir), p.as_of, p.settings)
+
+
+def usage_drivers(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
+    """Which combinations of dataset, client, group and hour gained or lost searches at ``middle``."""
+    return CH.usage_drivers(audit(spark, data_dir), p.first_date(), p.middle, p.end, settings=p.settings)

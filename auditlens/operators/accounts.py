@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from auditlens.functions import timezones as TZ
 from auditlens.operators.counts import count_events
 from auditlens.sources.audit import distinct_events
+from auditlens.sources.feed import latest_messages
 
 RECORD_PREFIX = "/details/"
 
@@ -142,3 +143,67 @@ def record_access_history(df: DataFrame) -> DataFrame:
     )
     accounts = F.count(F.lit(1)).over(Window.partitionBy("dataset", "record"))
     return by_account.withColumn("record_accounts", accounts)
+
+
+def account_retention(df: DataFrame) -> DataFrame:
+    """``cohort, months_later, cohort_accounts, active_accounts, searches``: who stays with the service.
+
+    An account's cohort is the UTC month of its first event.  Every cohort has a row for
+    each month up to the log's last, idle ones included.
+    """
+    monthly = count_events(df.withColumn("month", F.to_date(TZ.utc_month("date_time"))), "username", "month", name="n")
+    joined = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("username")))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    # One row per pair of months from here on.
+    active = joined.groupBy("cohort", later).agg(F.count("*").alias("active_accounts"), F.sum("n").alias("searches")).checkpoint()
+    last = active.agg(F.max(F.add_months("cohort", F.col("months_later")))).first()[0]
+    cohorts = active.where("months_later = 0").select("cohort", F.col("active_accounts").alias("cohort_accounts"))
+    grid = cohorts.withColumn("months_later", F.explode(F.sequence(F.lit(0), F.months_between(F.lit(last), "cohort").cast("int"))))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("active_accounts", "searches")]
+    return grid.join(active, ["cohort", "months_later"], "left").select("cohort", "months_later", "cohort_accounts", *counts)
+
+
+def search_outcomes(df: DataFrame, minutes: int = 30) -> DataFrame:
+    """``month, dataset, queries, successes, median_seconds``: how often a search leads to a record.
+
+    A search succeeds if the same account's next event in the dataset opens a record
+    within ``minutes``.  Only events that close matter, so time is cut into slots, each with
+    the first ``minutes`` of the next: a busy account's events are compared in many tasks.
+    """
+    wait, slot = minutes * 60_000_000, max(60, minutes) * 60_000_000
+    events = distinct_events(df.where(F.col("operation").isin("search", "lookup")).select("id", "username", "dataset", "date_time", "operation"))
+    at = F.unix_micros("date_time")
+    slots = F.array_distinct(F.array(F.floor(at / slot), F.floor((at - wait) / slot)))
+    placed = events.select("*", at.alias("at"), F.floor(at / slot).alias("own"), F.explode(slots).alias("slot"))
+    follows = F.lead(F.struct("at", "operation")).over(Window.partitionBy("username", "dataset", "slot").orderBy("at", "id"))
+    queries = placed.withColumn("next", follows).where("operation = 'search' and slot = own")
+    waited = F.when((F.col("next.operation") == "lookup") & (F.col("next.at") - F.col("at") <= wait), F.col("next.at") - F.col("at"))
+    # Equal waits are counted first, so the median adds up few rows.
+    waits = queries.groupBy(F.to_date(TZ.utc_month("date_time")).alias("month"), "dataset", waited.alias("waited")).agg(F.count("*").alias("n"))
+    successes = F.coalesce(F.sum(F.when(F.col("waited").isNotNull(), F.col("n"))), F.lit(0)).alias("successes")
+    median = (F.percentile("waited", 0.5, F.col("n")) / 1_000_000).alias("median_seconds")
+    return waits.groupBy("month", "dataset").agg(F.sum("n").alias("queries"), successes, median)
+
+
+def group_conflicts(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Landed events whose groups differ from those their account had at that time.
+
+    ``events`` is the log and ``messages`` are the valid feed messages; of an id sent more than
+    once the last message counts, and ids in the log are left out.  Returns ``id, date_time,
+    username, feed_groups, log_groups, period``, with periods as in
+    :func:`account_group_history`.  An event meets only the periods that hold on its UTC day:
+    those that begin then, and the last one to begin before.
+    """
+    landed = latest_messages(messages).join(events.select("id"), "id", "left_anti").select(
+        "id", "date_time", "username", F.array_sort(F.array_distinct("groups")).alias("feed_groups"), TZ.utc_date("date_time").alias("date")
+    ).checkpoint()
+    periods = account_group_history(events).select("username", F.struct("valid_from", "valid_to", "groups", "period").alias("p")).checkpoint()
+    starting = periods.withColumn("date", TZ.utc_date("p.valid_from"))
+    # Days with landed events and beginnings of periods, in order: few rows per account.
+    days = landed.select("username", "date").distinct().withColumn("p", F.lit(None).cast(periods.schema["p"].dataType))
+    in_order = Window.partitionBy("username").orderBy("date", F.col("p.period").asc_nulls_first())
+    carried = days.unionByName(starting).withColumn("held", F.last("p", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    holding = carried.where("p is null and held is not null").select("username", "date", F.col("held").alias("p")).unionByName(starting)
+    inside = (F.col("date_time") >= F.col("p.valid_from")) & (F.col("p.valid_to").isNull() | (F.col("date_time") < F.col("p.valid_to")))
+    found = landed.join(holding, ["username", "date"]).where(inside & (F.col("feed_groups") != F.col("p.groups")))
+    return found.select("id", "date_time", "username", "feed_groups", F.col("p.groups").alias("log_groups"), "p.period")

@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from auditlens.jobs import accounts, events, feed, groups, history, hourly, quality, streams, usage
@@ -38,8 +39,10 @@ def run_reference(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, np.number):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
