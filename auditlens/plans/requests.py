@@ -28,6 +28,9 @@ from auditlens.operators.counts import count_events
 from auditlens.sources.requests import USAGE_ROUTES
 
 
+FILTERS = ("current_group", "without_group", "without_groups")
+
+
 def _absent_if_empty(c: str) -> Column:
     return F.when(F.col(c) != F.lit(""), F.col(c))
 
@@ -70,6 +73,12 @@ def validate_requests(
     )
 
 
+def valid_requests(requests: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The valid requests, with ``filter`` naming their combination of group filters."""
+    valid = validate_requests(requests, settings).where("is_valid")
+    return valid.withColumn("filter", F.to_json(F.struct(*FILTERS)))
+
+
 def _text_day_cells(events: DataFrame, settings: ReportSettings) -> DataFrame:
     """``text, groups, day, n``: distinct events per group list and local date.
 
@@ -107,9 +116,7 @@ def request_totals(
     text matches ``current_group`` (if set), does not match ``without_group``
     (if set) and holds none of ``without_groups`` exactly.
     """
-    valid = validate_requests(requests, settings).where("is_valid")
-    filters = ["current_group", "without_group", "without_groups"]
-    valid = valid.withColumn("filter", F.to_json(F.struct(*filters)))
+    valid = valid_requests(requests, settings)
     # The cells feed every branch below; checkpointing them means the log is
     # scanned and deduplicated once.
     checkpoint_root(events.sparkSession)
@@ -117,7 +124,7 @@ def request_totals(
     first, last = cells.agg(F.min("day"), F.date_add(F.max("day"), 1)).first()
     if first is None:
         return valid.select("request_id", F.lit(0).cast("long").alias("searches"))
-    combinations = valid.select("filter", *filters).dropDuplicates(["filter"])
+    combinations = valid.select("filter", *FILTERS).dropDuplicates(["filter"])
     counts = _cumulative(_signed_days(combinations, cells), combinations, cells, first, last)
 
     # Dates outside the log's span count what its first or last day does.
@@ -136,13 +143,12 @@ def request_totals(
     return asked.join(lo, ["filter", "_s"]).join(hi, ["filter", "_e"]).select("request_id", searches.alias("searches"))
 
 
-def _signed_days(combinations: DataFrame, cells: DataFrame) -> DataFrame:
-    """``filter, day, n``: events of the group texts a filter's patterns find.
+def filtered_texts(combinations: DataFrame, texts: DataFrame) -> DataFrame:
+    """``filter, text, sign``: the group texts a filter's patterns and names find.
 
-    With an include pattern these are the events to count; without one they are
-    the excluded ones, taken from all events, and so negative.
+    With an include pattern these are the texts to count (sign 1); without one
+    they are the excluded ones, to be taken from all texts (sign -1).
     """
-    texts = cells.groupBy("text").agg(F.first("groups").alias("groups"))
     including = combinations.where(F.col("current_group").isNotNull())
     other = combinations.where(F.col("current_group").isNull())
     patterns = including.select(F.col("current_group").alias("pattern")).unionByName(
@@ -160,8 +166,14 @@ def _signed_days(combinations: DataFrame, cells: DataFrame) -> DataFrame:
     listed = other.select("filter", F.explode(F.array_distinct("without_groups")).alias("_name"))
     by_name = listed.join(elements, "_name").select("filter", "text")
     excluded = by_pattern.unionByName(by_name).distinct().withColumn("sign", F.lit(-1))
+    return included.unionByName(excluded)
+
+
+def _signed_days(combinations: DataFrame, cells: DataFrame) -> DataFrame:
+    """``filter, day, n``: events of :func:`filtered_texts`, excluded ones as negative numbers."""
+    texts = cells.groupBy("text").agg(F.first("groups").alias("groups"))
     return (
-        included.unionByName(excluded)
+        filtered_texts(combinations, texts)
         .join(cells.select("text", "day", "n"), "text")
         .groupBy("filter", "day")
         .agg(F.sum(F.col("sign") * F.col("n")).alias("n"))
