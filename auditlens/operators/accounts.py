@@ -8,7 +8,7 @@ grows with the length of the log and not with its traffic, meet per account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import timezones as TZ
@@ -122,6 +122,11 @@ def _runs(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def opened_record() -> Column:
+    """The record that an event's ``uri`` opens, an empty string if none."""
+    return F.regexp_extract("uri", f"^{RECORD_PREFIX}([^/?&#]+)", 1)
+
+
 def record_access_history(df: DataFrame) -> DataFrame:
     """Who opened which record: one row per (dataset, record, username).
 
@@ -130,10 +135,9 @@ def record_access_history(df: DataFrame) -> DataFrame:
     the account's own lookups; ``record_accounts`` counts the accounts that ever
     opened the record.
     """
-    record = F.regexp_extract("uri", f"^{RECORD_PREFIX}([^/?&#]+)", 1)
     opened = distinct_events(
         df.where(F.col("uri").startswith(RECORD_PREFIX))
-        .select("id", "dataset", record.alias("record"), "username", "date_time")
+        .select("id", "dataset", opened_record().alias("record"), "username", "date_time")
         .where("record <> ''")
     )
     by_account = opened.groupBy("dataset", "record", "username").agg(
@@ -145,6 +149,45 @@ def record_access_history(df: DataFrame) -> DataFrame:
     return by_account.withColumn("record_accounts", accounts)
 
 
+def records_in_reach(openings: DataFrame, limit: int, hours: int = 24) -> DataFrame:
+    """``username, date, first_alert, most_records``: how many records accounts open in ``hours``.
+
+    ``openings`` has ``username, dataset, record, date_time``.  An opening's reach is the
+    number of distinct records its account opened in the ``hours`` that end with it.  Each
+    UTC date with an opening has a row with its greatest reach and the first opening that
+    reached ``limit``, null if none did.
+
+    A record counts from its first opening until ``hours`` after its last, so reach is a
+    running sum of records gained and lost.  It only grows when a record is opened for the
+    first time in an hour, so one row per record and hour is enough; the sum runs over
+    an account's hours first and then within each hour.
+    """
+    hour = 3_600_000_000
+    at = F.unix_micros("date_time")
+    opened = openings.groupBy("username", "dataset", "record", F.floor(at / hour).alias("hour")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last")
+    )
+    again = F.lead("first").over(Window.partitionBy("username", "dataset", "record").orderBy("hour"))
+    lost = F.least(F.col("last") + hours * hour, again)
+    step = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"))
+    steps = (
+        opened.withColumn("lost", lost)
+        .select("username", F.inline(F.array(step("first", 1), step("lost", -1))))
+        .groupBy("username", "at")
+        .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("opens"))
+        .withColumn("hour", F.floor(F.col("at") / hour))
+    )
+    earlier = F.sum("change").over(Window.partitionBy("username").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    hourly = steps.groupBy("username", "hour").agg(F.sum("change").alias("change"))
+    carried = hourly.select("username", "hour", F.coalesce(earlier, F.lit(0)).alias("carried"))
+    in_hour = F.sum("change").over(Window.partitionBy("username", "hour").orderBy("at"))
+    reach = steps.withColumn("in_hour", in_hour).where("opens").join(carried, ["username", "hour"])
+    reach = reach.select("username", F.timestamp_micros("at").alias("at"), (F.col("carried") + F.col("in_hour")).alias("reach"))
+    return reach.groupBy("username", TZ.utc_date("at").alias("date")).agg(
+        F.min(F.when(F.col("reach") >= limit, F.col("at"))).alias("first_alert"), F.max("reach").alias("most_records")
+    )
+
+
 def account_retention(df: DataFrame) -> DataFrame:
     """``cohort, months_later, cohort_accounts, active_accounts, searches``: who stays with the service.
 
