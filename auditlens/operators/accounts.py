@@ -87,19 +87,19 @@ def account_group_history(df: DataFrame) -> DataFrame:
 
     Returns ``username, period, valid_from, valid_to, groups, searches``; order and
     repeats within a group list don't matter, and the last period is open
-    (``valid_to`` null).  Runs are found within each account's UTC day, then runs
+    (``valid_to`` null).  Runs are found within each account's hour, then runs
     that meet with equal groups are joined.
     """
     events = distinct_events(df.select("id", "username", "date_time", "groups")).select(
         "username",
-        TZ.utc_date("date_time").alias("date"),
+        F.date_trunc("hour", "date_time").alias("hour"),
         F.struct("date_time", "id").alias("at"),
         F.array_sort(F.array_distinct("groups")).alias("groups"),
     )
-    in_day = _runs(events, ["username", "date"]).groupBy("username", "date", "run", "groups").agg(
+    in_hour = _runs(events, ["username", "hour"]).groupBy("username", "hour", "run", "groups").agg(
         F.min("at").alias("at"), F.count(F.lit(1)).alias("searches")
     )
-    periods = _runs(in_day.drop("run"), ["username"]).groupBy("username", "run", "groups").agg(
+    periods = _runs(in_hour.drop("run"), ["username"]).groupBy("username", "run", "groups").agg(
         F.min("at").alias("at"), F.sum("searches").alias("searches")
     )
     next_start = F.lead("at.date_time").over(Window.partitionBy("username").orderBy("run"))
