@@ -4,7 +4,8 @@ Every run of RUN words on a page is hashed together with its host.  Runs found o
 two or more pages of the host are repeated, and a block mostly covered by them is
 boilerplate.  Markup decides instead where it is explicit: a passage that articles
 share is still content, and a menu, advert or footer is none, even on a host's only
-page.  Pages whose blocks are all marked therefore need no runs.
+page.  Pages whose blocks are all marked need no runs for themselves, but count where
+another page of their host does.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.llm.urls import host_of
+from auditlens.sources.catalog import small_dimension
 
 RUN = 8  # words of a repeated run
 
@@ -119,7 +121,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     Blocks are joined by newlines, white space inside a block is one space.  Null and
     empty pages have empty texts.  Runs are compared over all pages of a host, however
     the table is partitioned; copies of a row count as one page.  Pages that markup
-    decides are read once and never shuffled.
+    decides are read again only if their host has a page that it leaves open.
     """
 
     @F.arrow_udf("struct<text string, runs array<bigint>>")
@@ -133,17 +135,25 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
             runs.append(np.unique(runs_of(host, blocks)).tolist() if unsaid else [])
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(runs, pa.list_(pa.int64()))], ["text", "runs"])
 
+    @F.arrow_udf("array<bigint>")
+    def marked_runs(hosts: pa.Array, pages: pa.Array) -> pa.Array:
+        """The distinct runs of a page that markup decides; none of others, whose runs are known."""
+        found = ((host, blocks_of(html or "")) for host, html in zip(hosts.to_pylist(), pages.to_pylist(), strict=True))
+        return pa.array([np.unique(runs_of(host, b)).tolist() if all(role for _, role in b) else [] for host, b in found], pa.list_(pa.int64()))
+
     @F.arrow_udf("string")
     def main_texts(hosts: pa.Array, pages: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = zip(hosts.to_pylist(), pages.to_pylist(), repeated.to_pylist(), strict=True)
         return pa.array([main_text(host, blocks_of(html or ""), runs or []) for host, html, runs in rows], pa.string())
 
     rows = pages.select(F.col(key), F.col(url).alias("url"), host_of(F.col(url)).alias("_host"), F.col(html).alias("_html"))
-    rows = rows.withColumn("_page", F.xxhash64(key, "url", "_html")).withColumn("_said", by_markup("_host", "_html"))
-    read = rows.select(key, "url", "_host", "_page", "_said.*", F.when(F.col("_said.text").isNull(), F.col("_html")).alias("_html")).checkpoint()
+    rows = rows.withColumn("_page", F.xxhash64(key, "url", "_html"))
+    read = rows.withColumn("_said", by_markup("_host", "_html")).select(key, "url", "_host", "_page", "_said.*", F.when(F.col("_said.text").isNull(), F.col("_html")).alias("_html")).checkpoint()
     unsaid = read.where("text is null")
     runs = unsaid.select("_page", F.explode("runs").alias("run"))
-    shared = runs.groupBy("run").agg(F.min("_page").alias("first"), F.max("_page").alias("last")).where("first < last").select("run")
+    open_hosts = small_dimension(unsaid.select("_host").distinct())
+    marked = rows.join(open_hosts, "_host", "left_semi").select("_page", F.explode(marked_runs("_host", "_html")).alias("run"))
+    shared = runs.union(marked).groupBy("run").agg(F.min("_page").alias("first"), F.max("_page").alias("last")).where("first < last").select("run")
     repeated = runs.join(shared, "run").groupBy("_page").agg(F.collect_set("run").alias("_runs"))
     texts = unsaid.join(repeated, "_page", "left").select(key, "url", main_texts("_host", "_html", "_runs").alias("text"))
     texts = read.where("text is not null").select(key, "url", "text").union(texts)
