@@ -7,7 +7,7 @@ import numpy as np
 from auditlens.llm import chat
 from auditlens.llm.html import extract_text
 from auditlens.llm.sampling import smallest_hashes
-from auditlens.llm.urls import Rule, filter_urls
+from auditlens.llm.urls import Rule, filter_urls, train_models
 from auditlens.llm.vectors import at_cosine, fit_grid, near_duplicate_vectors, unit
 
 SHARED = "we use small files to remember what you like on this site"
@@ -52,6 +52,21 @@ def test_repeats_are_found_over_all_pages_of_a_host(spark):
         assert found == {0: "first page", **{i + 1: f for i, f in enumerate(filler)}, 6: "last page"}
 
 
+def test_pages_decided_by_markup_count_for_their_host(spark):
+    # Made-up pages: only the first leaves open what its passage is.
+    pages = [(1, "http://a.org/1", f"<div>{SHARED}</div><div>own text</div>"), (2, "http://a.org/2", f"<article>news</article><footer>{SHARED}</footer>"), (3, "http://b.org/", f"<div>{SHARED}</div>")]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "own text", 2: "news", 3: SHARED}
+
+
+def test_url_models_learn_from_every_decided_url(spark):
+    # Invented URLs, more than any sample took; training leaves out one in five.
+    known = spark.range(30_000).selectExpr("concat('a.org/', id) _text", "id % 2 = 0 _allow")
+    accepted, rejected = train_models(known)
+    characters = known.selectExpr("sum(length(_text))").first()[0]
+    assert accepted.followed[0][1].sum() + rejected.followed[0][1].sum() == characters
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("net", "/", False), Rule("example.net", "/en/", True), Rule("example.com", "/de/", False)]
     urls = ["http://A.Example.NET/en/1?q", "http://a.example.net/fr", "x://example.com/de/", "x://badexample.com/de/", "http://a.net", None, "no scheme", "http://h/a://b.net/"]
