@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from auditlens.llm import jobs
 from auditlens.llm.classifier import fit_quality, score_column
-from auditlens.llm.fertility import fit_bands, quality_column
+from auditlens.llm.fertility import fit_bands, measure_documents, quality_column
 from auditlens.llm.simhash import near_duplicate_groups
 from auditlens.session import new_work_dir
 
@@ -24,7 +24,8 @@ from auditlens.session import new_work_dir
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the text counts or the tokeniser fertility bands."""
     pieces = jobs.read_pieces()
-    return docs.where(quality_column(docs, pieces, "text", bands=fit_bands(docs, pieces))["kept"])
+    bands = fit_bands(measure_documents(docs, pieces))
+    return docs.where(quality_column(docs, pieces, "text", bands=bands)["kept"])
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

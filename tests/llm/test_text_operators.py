@@ -175,8 +175,17 @@ def test_every_alphabet_is_told_apart(spark):
 
 def test_bands_are_fitted_on_a_sample_of_each_language(spark):
     docs = spark.range(5000).selectExpr("id doc_id", "'some text' text", "case when id % 100 = 0 then 'rare' when id % 7 > 0 then 'hot' end lang")
-    counts = {r.lang: r["count"] for r in fertility.sample_languages(docs, "doc_id", "text", "lang", 300).groupBy("lang").count().collect()}
-    assert counts["rare"] == 50 and 200 < counts["hot"] < 400 and 200 < counts[None] < 400
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        measured = fertility.measure_documents(docs, f.read())
+    counts = {r._lang: r["count"] for r in measured.groupBy("_lang").count().collect()}
+    assert counts == {"rare": 50, "hot": 4243, None: 707}
+
+
+def test_bands_follow_from_all_documents(spark):
+    # Invented measures of more documents than any sample took; none are near copies.
+    values = "'aa' _lang, 'latin' script, false base_failed, 1 + id * 0.01D chars_per_token, 0D byte_share, 10D token_entropy, 100 n_words"
+    band = fertility.fit_bands(spark.range(6001).selectExpr(*values.split(", ")), prior=0)["language aa"]
+    assert band.chars_high == pytest.approx(1.5 * 31) and band.chars_low == pytest.approx(31 - 4 * 15 / 0.6745)
 
 
 def test_near_copies_never_share_a_sequence(spark):
