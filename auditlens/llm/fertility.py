@@ -201,9 +201,9 @@ def fit_bands(measured: DataFrame, prior: int = 20, spread: float = 4.0) -> dict
     """
     measures = ("chars_per_token", "byte_share", "token_entropy")
     alike = [F.round("chars_per_token", 2), F.round("token_entropy", 1), F.round(F.log2("n_words"), 2)]
-    # Rounded, a measure has few distinct values, which is what exact quartiles of a language hold in memory.
-    rounded = [F.round(F.min(c), 4).alias(c) for c in measures]
-    distinct = measured.where("not base_failed").groupBy(F.col("_lang").alias("lang"), "script", *alike).agg(*rounded).checkpoint()
+    # The rounded measures bound the rows of a language, whose exact quartiles are held in memory.
+    groups = measured.where("not base_failed").groupBy(F.col("_lang").alias("lang"), "script", *alike)
+    distinct = groups.agg(*[F.min(c).alias(c) for c in measures]).checkpoint()
     quartiles = [F.percentile(c, F.array(F.lit(0.5), F.lit(0.75))).alias(c) for c in measures]
     limits = {script: np.array(astuple(band)) for script, band in BANDS.items()}
     out = {}
