@@ -9,6 +9,7 @@ from auditlens.operators import filters as FL
 from auditlens.operators import history as H
 from auditlens.operators import hourly as HR
 from auditlens.sources.audit import distinct_events
+from helpers import events, utc
 
 
 def test_match_and_exclude_partition_the_events(spark, sf01):
@@ -79,3 +80,11 @@ def test_monitoring_exclusion_is_opt_in(spark, sf01):
     kept = FL.exclude_monitoring(web)
     dropped = web.join(kept, "id", "left_anti")
     assert dropped.where(~F.exists("groups", lambda g: g.startswith("/Monitor"))).count() == 0
+
+
+def test_whole_events_are_dealt_out_before_copies_are_removed(spark):
+    rows = distinct_events(events(spark, [(1, utc(2024, 3, 1), ["/A"])] * 3))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # The lowest step comes last: no task combines whole events of the files it reads.
+    assert plan.rindex("Exchange hashpartitioning(id") > plan.rindex("Aggregate(")
+    assert rows.count() == 1
