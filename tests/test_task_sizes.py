@@ -30,6 +30,7 @@ def log(spark, tmp_path, monkeypatch):
     "job",
     [
         streams.streaming_dashboard_counts,
+        streams.streaming_hourly_usage,
     ],
 )
 def test_the_event_store_is_written_by_enough_tasks(spark, log, job):
