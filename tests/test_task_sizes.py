@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from auditlens.jobs import streams
+from auditlens.jobs import feed, streams
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.feed import FEED_SCHEMA
 from helpers import events, utc
@@ -26,6 +26,11 @@ def log(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+def test_a_large_day_is_written_by_enough_tasks(spark, log):
+    table = feed.audit_export_load(spark, log)
+    assert len(table.inputFiles()) > 20 and table.count() == ROWS
+
+
 @pytest.mark.parametrize(
     "job",
     [
