@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from auditlens.jobs import feed, streams
+from auditlens.jobs import accounts, feed, streams
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.feed import FEED_SCHEMA
 from helpers import events, utc
@@ -26,6 +26,13 @@ def log(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+@pytest.mark.parametrize("job", [accounts.audit_pseudonymise])
+def test_copies_are_removed_by_enough_tasks(spark, log, job):
+    rows = job(spark, log)
+    assert rows.rdd.getNumPartitions() == 2 * ROWS // 10
+    assert rows.count() == ROWS
+
+
 def test_a_large_day_is_written_by_enough_tasks(spark, log):
     table = feed.audit_export_load(spark, log)
     assert len(table.inputFiles()) > 20 and table.count() == ROWS
