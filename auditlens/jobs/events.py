@@ -33,12 +33,14 @@ def group_match(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> D
 
 def group_exclude_pattern(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Events whose group text does not contain the example exclusion pattern."""
-    return distinct_events(FL.group_exclude_pattern(audit(spark, data_dir), p.without_group))
+    log = audit(spark, data_dir)
+    return distinct_events(FL.group_exclude_pattern(log, p.without_group), rows=log.count())
 
 
 def group_exclude_any(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Events holding none of the example group names exactly."""
-    return distinct_events(FL.group_exclude_any(audit(spark, data_dir), p.without_groups))
+    log = audit(spark, data_dir)
+    return distinct_events(FL.group_exclude_any(log, p.without_groups), rows=log.count())
 
 
 def ungrouped_events(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
@@ -73,5 +75,6 @@ def audit_scan(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> Da
 def audit_append(spark: SparkSession, data_dir: str, p: JobParams = EXAMPLE) -> DataFrame:
     """Append the log's events to a fresh event table and read the table back."""
     target = new_work_dir(spark, "appended")
-    append_audit(distinct_events(audit(spark, data_dir)), target)
+    log = audit(spark, data_dir)
+    append_audit(distinct_events(log), target, log.count())
     return read_event_table(spark, target)

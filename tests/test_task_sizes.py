@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from auditlens.jobs import accounts, feed, streams
+from auditlens.jobs import events as filtered
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.feed import FEED_SCHEMA
 from helpers import events, utc
@@ -26,7 +27,7 @@ def log(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [accounts.audit_pseudonymise])
+@pytest.mark.parametrize("job", [accounts.audit_pseudonymise, filtered.group_exclude_pattern])
 def test_copies_are_removed_by_enough_tasks(spark, log, job):
     rows = job(spark, log)
     assert rows.rdd.getNumPartitions() == 2 * ROWS // 10
