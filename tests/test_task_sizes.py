@@ -44,6 +44,7 @@ def test_a_large_day_is_written_by_enough_tasks(spark, log):
     [
         streams.streaming_dashboard_counts,
         streams.streaming_hourly_usage,
+        streams.feed_stream_ingest,
         feed.feed_merge_upsert,
         feed.incremental_daily_rollup,
     ],
