@@ -4,11 +4,13 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditlens.jobs import accounts, feed, streams
 from auditlens.jobs import events as filtered
+from auditlens.session import session_conf
 from auditlens.sources.audit import distinct_events
-from auditlens.sources.feed import FEED_SCHEMA
+from auditlens.sources.feed import FEED_SCHEMA, classify
 from helpers import events, utc
 
 ROWS = 200
@@ -59,3 +61,12 @@ def test_events_in_order_are_shuffled_once(spark):
     rows = distinct_events(events(spark, [(i % 3, utc(2024, 3, 1), ["/A"]) for i in range(9)]), "id")
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert rows.count() == 3
+
+
+def test_messages_of_one_file_are_checked_by_many_tasks(spark, tmp_path):
+    # Made up for this test.
+    rows = [(i, utc(2024, 3, 2), "host", i, "{}") for i in range(ROWS)]
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = classify(spark.read.parquet(f"{tmp_path}/feed")).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and sum(t["count"] for t in tasks) == ROWS
