@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlens.jobs import accounts, feed, streams
 from auditlens.jobs import events as filtered
+from auditlens.plans.ingest import EventStore
 from auditlens.session import session_conf
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.feed import FEED_SCHEMA, classify
@@ -63,10 +64,22 @@ def test_events_in_order_are_shuffled_once(spark):
     assert rows.count() == 3
 
 
-def test_messages_of_one_file_are_checked_by_many_tasks(spark, tmp_path):
+@pytest.fixture
+def one_file(spark, tmp_path):
+    """200 messages in one file, which one task reads."""
     # Made up for this test.
-    rows = [(i, utc(2024, 3, 2), "host", i, "{}") for i in range(ROWS)]
+    payload = '{"id": 900, "date_time": "2024-03-01T10:00:00Z", "username": "u", "client": "c", "uri": "/", "groups": [], "operation": "search", "dataset": "birth"}'
+    rows = [(i, utc(2024, 3, 2), "host", 900, payload) for i in range(ROWS)]
     spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed")
     with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        tasks = classify(spark.read.parquet(f"{tmp_path}/feed")).groupBy(F.spark_partition_id()).count().collect()
+        yield spark.read.parquet(f"{tmp_path}/feed")
+
+
+def test_messages_of_one_file_are_checked_by_many_tasks(one_file):
+    tasks = classify(one_file).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == 8 and sum(t["count"] for t in tasks) == ROWS
+
+
+def test_a_landed_batch_of_one_file_is_written_by_many_tasks(spark, one_file, tmp_path):
+    landed = EventStore(spark, f"{tmp_path}/store").add_feed_batch(one_file, 0)
+    assert len(landed.inputFiles()) == 8 and landed.count() == ROWS
