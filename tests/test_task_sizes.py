@@ -83,3 +83,28 @@ def test_messages_of_one_file_are_checked_by_many_tasks(one_file):
 def test_a_landed_batch_of_one_file_is_written_by_many_tasks(spark, one_file, tmp_path):
     landed = EventStore(spark, f"{tmp_path}/store").add_feed_batch(one_file, 0)
     assert len(landed.inputFiles()) == 8 and landed.count() == ROWS
+
+
+@pytest.fixture
+def landed(spark, tmp_path, monkeypatch):
+    """A store of 200 events and as many messages, 50 of them about logged events; a task may hold ten."""
+    monkeypatch.setattr("auditlens.session.ROWS_PER_TASK", 10)
+    store = EventStore(spark, f"{tmp_path}/store")
+    store.write_base(events(spark, [(i, utc(2024, 3, 1), ["/A"]) for i in range(ROWS)]))
+    messages = events(spark, [(i, utc(2024, 3, 2), ["/A"]) for i in range(150, 150 + ROWS)])
+    messages = messages.select(F.col("id").alias("feed_seq"), F.col("date_time").alias("received_at"), "*")
+    messages.coalesce(1).write.parquet(f"{tmp_path}/store/messages/batch=0")
+    return store
+
+
+def test_many_messages_are_merged_by_enough_tasks(landed):
+    merged = landed.events()
+    tasks = merged.where("id >= 200").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 15 and sum(t["count"] for t in tasks) == 150
+    assert merged.count() == 350
+
+
+def test_many_ids_are_looked_up_by_enough_tasks(landed):
+    found = landed.logged_ids(landed.messages())
+    assert found.rdd.getNumPartitions() == ROWS // 10
+    assert sorted(r.id for r in found.collect()) == [*range(150, 200)]
