@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from auditlens.jobs import accounts, feed, streams
 from auditlens.jobs import events as filtered
-from auditlens.plans.ingest import EventStore
+from auditlens.plans.ingest import EventStore, Rollup, changed_versions
 from auditlens.session import session_conf
 from auditlens.sources.audit import distinct_events
 from auditlens.sources.feed import FEED_SCHEMA, classify
@@ -108,3 +108,10 @@ def test_many_ids_are_looked_up_by_enough_tasks(landed):
     found = landed.logged_ids(landed.messages())
     assert found.rdd.getNumPartitions() == ROWS // 10
     assert sorted(r.id for r in found.collect()) == [*range(150, 200)]
+
+
+def test_many_changed_versions_are_found_by_enough_tasks(landed, spark, tmp_path):
+    incoming = landed.messages().withColumn("bucket", F.col("id") % 4)
+    _, changed = changed_versions(Rollup(spark, f"{tmp_path}/rollup").applied, incoming, 0)
+    assert changed.rdd.getNumPartitions() == ROWS // 10 and changed.count() == ROWS
+    changed.unpersist()
