incremental_daily_rollup: read the whole log once when writing the event store

Symptom: the log was read three times to write the event store's base: to count it, to sample it for range partitioning, and to shuffle it. The second and third pass read all columns.
Evidence: with 3.6 million log rows and 360,000 messages the job read 16,489,913 rows; 10,908,000 of them were these three passes.
Fix: a first pass reads only ids and counts them per id block; from these counts, events are dealt to the writer tasks by ranges of ids, so nothing is sampled. Copies still meet in one task, and files still hold contiguous ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1179 -> 1030 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.03 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 4435 -> 3891 s, shuffle 20.89 -> 20.91 GB, spill 0.00 -> 0.00 GB, read 26.51 -> 18.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1098 -> 1045 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.03 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -60,7 +60,7 @@ def without_null_groups(df: DataFrame) -> DataFrame:
     return df.withColumn("groups", F.filter("groups", lambda g: g.isNotNull()))
 
 
-def distinct_events(df: DataFrame, *order: str, rows: int | None = None) -> DataFrame:
+def distinct_events(df: DataFrame, *order: str, rows: int | None = None, dealt: bool = False) -> DataFrame:
     """One row per event id, with null group elements removed.
 
     Rows that share an id are copies, identical in every column, so removing
@@ -76,14 +76,14 @@ def distinct_events(df: DataFrame, *order: str, rows: int | None = None) -> Data
     ``order`` deals whole events out by ranges of these columns, the same in all copies,
     instead of by id.  They can then be written in that order without another shuffle.
     ``rows`` saves counting where a filter is dear: the number of rows, or of those before
-    the filter.
+    the filter.  ``dealt`` says that the events were dealt out before, by columns of ``df``.
 
     Apply row filters before this step: they commute with it, and filtering
     first lets Parquet skip data and keeps the shuffle small.
     """
     if "groups" in df.columns:
         df = without_null_groups(df)
-    if set(AUDIT_COLUMNS) <= set(df.columns):
+    if set(AUDIT_COLUMNS) <= set(df.columns) and not dealt:
         spark, rows = df.sparkSession, df.count() if rows is None else rows
         if order:
             df = df.repartitionByRange(writer_tasks(spark, rows), *order)

@@ -58,6 +58,33 @@ def test_the_event_store_is_written_by_enough_tasks(spark, log, job):
     assert len([*Path(root).glob("**/base/id_block=0/*.parquet")]) > 20
 
 
+def test_the_event_store_reads_whole_events_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(uri):
+        read.add(1)
+        return uri
+
+    log = events(spark, [(i, utc(2024, 3, 1), ["/A"]) for i in range(ROWS)] * 2)
+    store = EventStore(spark, f"{tmp_path}/store")
+    store.write_base(log.withColumn("uri", noted("uri")))
+    assert read.value == 2 * ROWS and store.base().count() == ROWS
+
+
+def test_tasks_get_as_many_events_wherever_their_ids_lie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("auditlens.session.ROWS_PER_TASK", 10)
+    ids = [*range(100), *range(5_999_900, 6_000_000), *range(10**12, 10**15, 10**14), -5, None]
+    log = events(spark, [(i or 0, utc(2024, 3, 1), ["/A"]) for i in ids[:-1]])
+    log = log.unionByName(log.limit(1).withColumn("id", F.lit(None).cast("long")))
+    store = EventStore(spark, f"{tmp_path}/store")
+    store.write_base(log.unionByName(log))
+    assert sorted(r.id for r in store.base().where("id IS NOT NULL").collect()) == sorted(ids[:-1])
+    assert store.base().where("id IS NULL").count() == 1
+    files = store.base().groupBy(F.input_file_name()).count().collect()
+    assert max(f["count"] for f in files) <= 10
+
+
 def test_events_in_order_are_shuffled_once(spark):
     rows = distinct_events(events(spark, [(i % 3, utc(2024, 3, 1), ["/A"]) for i in range(9)]), "id")
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
